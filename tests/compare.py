@@ -73,7 +73,7 @@ def duck_rows(con, sql: str) -> list[tuple]:
         row = []
         for value, t in zip(r, types):
             if t.startswith("STRUCT") and not t.endswith("]"):
-                row += list((value or {}).values()) if value else [None] * t.count(" ")
+                row += list(value.values()) if value else [None] * (t.count(",") + 1)
             else:
                 row.append(value)
         out.append(tuple(_norm(x) for x in row))
