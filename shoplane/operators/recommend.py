@@ -157,16 +157,19 @@ def lookup(requests: DataFrame, lists: DataFrame, keep: tuple[str, ...] = ("part
     return joined.select(*keep, "user_id", F.coalesce(F.col("products"), empty).alias("products"))
 
 
-def enrich(items: DataFrame, products: DataFrame, record: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def enrich(items: DataFrame, products: DataFrame,
+           record: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Attach current name and price to items, keeping order and dropping unknown products.
 
     ``items`` has the record columns, ``user_id``, ``position``, ``product_id``
-    and ``rating``; ``products`` one row per current product.  Records are
-    gathered back with their items sorted by position; records with no kept
-    item give no row.  Items are few per record, so the regrouping is bounded.
+    and ``rating``; ``products`` one row per current product.  A record is
+    named by its position on the topic, so a replayed copy of a record is the
+    same record and its items count once.  Records are gathered back with
+    their items sorted by position; records with no kept item give no row.
+    Items are few per record, so the regrouping is bounded.
     """
     p = products.select("product_id", "name", "price")
-    kept = items.join(p, "product_id")
+    kept = items.dropDuplicates([*record, "position"]).join(p, "product_id")
     grouped = (kept.groupBy(*record, "user_id")
                .agg(F.sort_array(F.collect_list(F.struct("position", "product_id", "rating", "name", "price")))
                     .alias("items")))

@@ -87,8 +87,9 @@ def recommendation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-emitted items with current name and price; banned and unknown products dropped."""
-    items = recommend.payload_items(_messages(spark, data_dir))
-    return recommend.enrich(items, inputs.current_catalog(spark, data_dir))
+    items = recommend.payload_items(_messages(spark, data_dir), keep=("topic", "partition", "offset"))
+    enriched = recommend.enrich(items, inputs.current_catalog(spark, data_dir))
+    return enriched.select("partition", "offset", "user_id", "products")
 
 
 def _publish_lists(spark: SparkSession, lists: DataFrame, name: str) -> DataFrame:

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from shoplane.session import build_session  # noqa: E402
+from shoplane.session import build_session
 
 
 def data_root() -> str:
@@ -20,7 +17,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="shoplane-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplane-test-"))
