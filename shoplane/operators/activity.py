@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.ids import valid_int_id
+from shoplane.functions.json import decode_json
 from shoplane.functions.text import normalize_query
 from shoplane.functions.times import parse_time
 from shoplane.schemas import REQUEST_JSON
@@ -23,12 +24,10 @@ def decode_requests(records: DataFrame, keep: tuple[str, ...] = ("topic", "parti
     kept as is.  Values that are not JSON objects give all-null fields and the
     row is kept.
     """
-    d = F.from_json(F.col("value").cast("string"), REQUEST_JSON).alias("d")
-    return records.select(*keep, d).select(
-        *keep, F.col("d.type").alias("type"), F.col("d.query").alias("query"),
-        F.col("d.user_id").alias("user_id"), F.col("d.product_id").alias("product_id"),
-        parse_time(F.col("d.timestamp")).alias("event_time"),
-        F.col("d.results_count").alias("results_count"))
+    decoded = decode_json(records, F.col("value").cast("string"), REQUEST_JSON, keep,
+                          names={"timestamp": "event_time_text"})
+    return decoded.select(*keep, "type", "query", "user_id", "product_id",
+                          parse_time(F.col("event_time_text")).alias("event_time"), "results_count")
 
 
 def views(decoded: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shoplane.functions.json import decode_json
 from shoplane.functions.money import scale_amount
 from shoplane.functions.times import parse_time
 from shoplane.schemas import ANALYTICS_FIELDS, CATALOG, MODERATION, PRODUCT_JSON, TIME_FIELDS
@@ -25,22 +27,19 @@ def decode_products(records: DataFrame, fields: tuple[str, ...] | None = None,
     Decoding is permissive: unknown keys are ignored, missing keys are null, a
     quoted number in ``price.amount`` gives null, a bare number in a text field
     gives its text, and a value that is not a JSON object gives an all-null row
-    that is kept.  Times are parsed by the strict rule of ``parse_time``.
-    Spark prunes the JSON fields nobody reads.
+    that is kept.  Times are parsed by the strict rule of ``parse_time``.  Only
+    the requested fields are parsed, each value once.
     """
     fields = fields or tuple(f.name for f in CATALOG.fields)
-    data = F.from_json(_value_text(), PRODUCT_JSON).alias("d")
-    decoded = records.select(*keep, data)
-    out = []
-    for name in fields:
-        c = F.col(f"d.{name}")
-        out.append((parse_time(c) if name in TIME_FIELDS else c).alias(name))
-    return decoded.select(*keep, *out)
+    schema = StructType([f for f in PRODUCT_JSON.fields if f.name in fields])
+    decoded = decode_json(records, _value_text(), schema, keep)
+    return decoded.select(*keep, *[(parse_time(F.col(name)) if name in TIME_FIELDS else F.col(name)).alias(name)
+                                   for name in fields])
 
 
 def decode_moderation(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode to the ten-field moderation record (price, stock and specifications as maps)."""
-    return records.select(*keep, F.from_json(_value_text(), MODERATION).alias("d")).select(*keep, "d.*")
+    return decode_json(records, _value_text(), MODERATION, keep)
 
 
 def decode_analytics(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

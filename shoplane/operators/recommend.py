@@ -8,6 +8,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplane.functions.json import decode_json
 from shoplane.operators.joins import broadcast_if_small
 from shoplane.schemas import RECOMMENDATION_JSON
 
@@ -116,8 +117,7 @@ def implicit_recommend(inter: DataFrame, k: int = 5, seed: int = SEED, **params)
 
 def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """Decode recommendation message values (user_id as text, products, recommendations)."""
-    d = F.from_json(F.col("value").cast("string"), RECOMMENDATION_JSON).alias("d")
-    return records.select(*keep, d).select(*keep, "d.user_id", "d.products", "d.recommendations")
+    return decode_json(records, F.col("value").cast("string"), RECOMMENDATION_JSON, keep)
 
 
 def payload_items(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
