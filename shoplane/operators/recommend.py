@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -52,13 +53,15 @@ def rmse(scored: DataFrame, label: str = "rating", prediction: str = "prediction
 
 
 def tune(interactions: DataFrame, grid: dict = GRID, seed: int = SEED, train_ratio: float = 0.8,
-         parallelism: int = 2) -> tuple[ALSModel, DataFrame]:
+         parallelism: int = 4) -> tuple[ALSModel, DataFrame]:
     """Pick the grid setting with the least hold-out RMSE and refit it on all rows.
 
     One seeded random ``train_ratio`` split; each setting is fitted on the
-    training part and scored on the rest.  Returns the refitted best model and
-    a table (rank, max_iter, reg_param, rmse, best), best = least rmse, ties
-    going to the earlier setting in grid order.
+    training part and scored on the rest, ``parallelism`` fits at a time.
+    Returns the refitted best model and a table (rank, max_iter, reg_param,
+    rmse, best), best = least rmse, ties going to the earlier setting in grid
+    order.  The input is persisted while tuning, so the split and the refit
+    do not compute it again; a lost block is recomputed from its lineage.
     """
     als = make_als(seed)
     builder = ParamGridBuilder()
@@ -68,7 +71,11 @@ def tune(interactions: DataFrame, grid: dict = GRID, seed: int = SEED, train_rat
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
     tvs = TrainValidationSplit(estimator=als, estimatorParamMaps=maps, evaluator=evaluator,
                                trainRatio=train_ratio, seed=seed, parallelism=parallelism)
-    model = tvs.fit(interactions)
+    interactions = interactions.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = tvs.fit(interactions)
+    finally:
+        interactions.unpersist()
     metrics = list(model.validationMetrics)
     best_i = min(range(len(metrics)), key=lambda i: (metrics[i], i))
     rows = [(int(m[als.rank]), int(m[als.maxIter]), float(m[als.regParam]), float(metrics[i]), i == best_i)

@@ -19,3 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    Decoding JSON, matching patterns and scoring joins are per-row CPU work
+    that runs before the first shuffle, so a scan of one unsplittable file
+    would do it in one task.  A scan of many files already has enough
+    partitions and is left alone, so on a large input this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.schemas import TOPIC_RECORD
+from shoplane.sources.tables import spread
 
 
 def stream_path(path: str) -> str:
@@ -30,20 +31,6 @@ def stream_path(path: str) -> str:
     return path
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has cores.
-
-    Decoding JSON and matching patterns is per-row CPU work that runs before
-    the first shuffle, so a scan of one unsplittable file would do it in one
-    task.  A scan of many files already has enough partitions and is left
-    alone, so on a cluster this adds no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_topic(spark: SparkSession, source: str, streaming: bool = False, fmt: str = "parquet",
                options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a topic (Kafka) or a folder of topic records, from the earliest record."""
