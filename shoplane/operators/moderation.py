@@ -6,10 +6,11 @@ make different ids, and a null id is never on the list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.operators.joins import broadcast_if_small
+from shoplane.operators.ordering import previous_in_order, running_sum
 
 BAN, UNBAN, LIST = "ban", "unban", "list_banned"
 
@@ -84,24 +85,6 @@ def replay_final(denylist: DataFrame, commands: DataFrame) -> DataFrame:
     return merged.where(keep).select("product_id")
 
 
-def _running_sum(df: DataFrame, value: str, order: list[str], bucket: str) -> DataFrame:
-    """Inclusive running sum of ``value`` in global ``order``, computed in parallel.
-
-    Rows are summed inside ``bucket`` groups (which must follow the global
-    order), the per-bucket totals are prefix-summed (one row per bucket), and
-    the two are added.  No single task sees all rows.
-    """
-    within = Window.partitionBy(bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = df.groupBy(bucket).agg(F.sum(value).alias("_bucket_total"))
-    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(bucket, F.coalesce(F.sum("_bucket_total").over(before), F.lit(0))
-                            .alias("_offset"))
-    return (df.withColumn("_within", F.sum(value).over(within))
-            .join(F.broadcast(offsets), bucket)
-            .withColumn(f"{value}_running", F.col("_within") + F.col("_offset"))
-            .drop("_within", "_offset"))
-
-
 def replay_status(denylist: DataFrame, commands: DataFrame) -> DataFrame:
     """What each command did when the commands run in (issued_at, command_id) order.
 
@@ -110,18 +93,18 @@ def replay_status(denylist: DataFrame, commands: DataFrame) -> DataFrame:
     commands; anything else (case matters) and null ids: ``ignored``.
 
     The state before a command is the previous effective command on the same
-    id (a window per id), or the starting list.  The list size is the starting
-    size plus a running sum of +1/-1 changes in global order, computed per day
-    and then offset by the earlier days' totals.
+    id, or the starting list; the list size is the starting size plus a
+    running sum of +1/-1 changes in global order.  Both are computed per day
+    and carried across days by per-day summaries (``operators.ordering``), so
+    neither a busy id nor the whole command log is sorted in one task.
     """
     start = denylist_ids(denylist)
     start_size = start.count()
     listed0 = broadcast_if_small(start).select(F.col("product_id").alias("_start_id"),
                                                F.lit(True).alias("_start"))
-    eff = _effective(commands)
-    w = Window.partitionBy("product_id").orderBy("issued_at", "command_id")
+    eff = _effective(commands).withColumn("_day", F.date_trunc("day", F.col("issued_at")))
+    eff = previous_in_order(eff, "product_id", ["issued_at", "command_id"], "command", "_day", "_prev_cmd")
     prev = (eff.join(listed0, F.col("product_id") == F.col("_start_id"), "left")
-            .withColumn("_prev_cmd", F.lag("command").over(w))
             .withColumn("_was_listed", F.when(F.col("_prev_cmd").isNull(), F.coalesce(F.col("_start"), F.lit(False)))
                         .otherwise(F.col("_prev_cmd") == BAN))
             .withColumn("status", F.when(F.col("command") == BAN,
@@ -135,6 +118,6 @@ def replay_status(denylist: DataFrame, commands: DataFrame) -> DataFrame:
                          .otherwise(F.coalesce(F.col("status"), F.lit("ignored"))))
              .withColumn("delta", F.coalesce(F.col("delta"), F.lit(0)).cast("bigint"))
              .withColumn("_day", F.date_trunc("day", F.col("issued_at"))))
-    running = _running_sum(every, "delta", ["issued_at", "command_id"], "_day")
+    running = running_sum(every, "delta", ["issued_at", "command_id"], "_day")
     size = F.when(F.col("status") == "listed", F.col("delta_running") + F.lit(start_size)).cast("bigint")
     return running.select("command_id", "command", "product_id", "status", size.alias("size"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.operators import catalog, moderation
+from shoplane.operators.ordering import previous_in_order
 from shoplane.plans import inputs
 from shoplane.schemas import CATALOG, PRICE_ADJUSTMENTS
 from shoplane.session import run_dir
@@ -94,31 +95,23 @@ def decode_product_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: distinct feed versions, amount range, first and last amount, and price changes.
 
-    Replayed records count once.  Consecutive-change counting is split in
-    two levels so that a product re-sent millions of times never sorts in one
-    task: changes are counted inside (product, hour) groups, and the hour
-    boundaries are compared on the per-hour summaries.
+    Replayed records count once.  The previous amount of each version comes
+    from ``previous_in_order`` over (product, hour) groups, so a product
+    re-sent millions of times never sorts in one task.
     """
     d = (inputs.decoded_products(spark, data_dir)
          .select("topic", "partition", "offset", "timestamp", "product_id", F.col("price.amount").alias("amount"))
          .where(F.col("product_id").isNotNull() & F.col("amount").isNotNull())
          .dropDuplicates(["topic", "partition", "offset"])
          .withColumn("hour", F.date_trunc("hour", "timestamp")))
-    order = F.struct("timestamp", "partition", "offset")
-    w = Window.partitionBy("product_id", "hour").orderBy("timestamp", "partition", "offset")
-    inner = d.withColumn("prev", F.lag("amount").over(w))
-    hours = (inner.groupBy("product_id", "hour")
-             .agg(F.count("*").alias("n"), F.min("amount").alias("lo"), F.max("amount").alias("hi"),
-                  F.min_by("amount", order).alias("first"), F.max_by("amount", order).alias("last"),
-                  F.count(F.when(F.col("prev") != F.col("amount"), 1)).alias("inner_changes")))
-    hw = Window.partitionBy("product_id").orderBy("hour")
-    hours = hours.withColumn("boundary", (F.lag("last").over(hw) != F.col("first")).cast("int"))
-    return (hours.groupBy("product_id")
-            .agg(F.sum("n").alias("versions"), F.min("lo").alias("min_amount"), F.max("hi").alias("max_amount"),
-                 F.min_by("first", "hour").alias("first_amount"), F.max_by("last", "hour").alias("last_amount"),
-                 (F.sum("inner_changes") + F.coalesce(F.sum("boundary"), F.lit(0))).alias("changes"))
-            .select("product_id", F.col("versions").cast("bigint"), "min_amount", "max_amount",
-                    "first_amount", "last_amount", F.col("changes").cast("bigint")))
+    order = ["timestamp", "partition", "offset"]
+    with_prev = previous_in_order(d, "product_id", order, "amount", "hour", "prev")
+    arrival = F.struct(*order)
+    return (with_prev.groupBy("product_id")
+            .agg(F.count("*").alias("versions"), F.min("amount").alias("min_amount"),
+                 F.max("amount").alias("max_amount"), F.min_by("amount", arrival).alias("first_amount"),
+                 F.max_by("amount", arrival).alias("last_amount"),
+                 F.count(F.when(F.col("prev") != F.col("amount"), 1)).alias("changes")))
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
