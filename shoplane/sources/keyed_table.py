@@ -1,0 +1,99 @@
+"""A keyed Parquet table that is updated bucket by bucket.
+
+Rows are spread over ``buckets`` hash buckets of their key (folders
+``_bucket=<n>``).  An upsert rewrites only the buckets it touches, with
+Spark's dynamic partition overwrite, so the cost of a micro-batch grows with
+the batch, not with the table.  Deleted keys stay as tombstones (rows with
+``_deleted`` set, their last values kept): a bucket never becomes empty, and
+a key that is deleted and later restored gets back its newest row.
+
+The merged buckets are first written to a staging folder of the batch and
+then copied over the table, so no Spark job reads and overwrites the same
+files.  Merges are idempotent (the newest row per key wins, or the new row
+when there is no ordering), so a batch that is retried after a crash that
+left some buckets already replaced produces the same table.
+"""
+
+from __future__ import annotations
+
+import os
+import shutil
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
+BUCKET, DELETED = "_bucket", "_deleted"
+
+
+def bucket_of(key: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+def _exists(path: str) -> bool:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "://" in local or os.path.isdir(local)
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """Live rows of the table (tombstones and bucket column removed), or None before the first upsert."""
+    if not _exists(table):
+        return None
+    try:
+        df = spark.read.parquet(table)
+    except Exception:
+        return None
+    return df.where(~F.col(DELETED)).drop(BUCKET, DELETED)
+
+
+def upsert(table: str, rows: DataFrame, key: list[str], staging: str, newer: list[str] | None = None,
+           deleted: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``rows`` into ``table`` by ``key``.
+
+    With ``newer``, the row with the greatest ``newer`` values wins between
+    the stored row and the new ones, so older arrivals never overwrite newer
+    ones; without it, a new row replaces the stored one.  With ``deleted`` (a
+    DataFrame of keys, the full current set), every key in it is absent from
+    the table afterwards and every other key is present.  Only buckets holding
+    a new row, a live deleted key, or a tombstone no longer deleted are
+    rewritten.
+    """
+    spark = rows.sparkSession
+    value_cols = [c for c in rows.columns if c not in key]
+    fresh = rows.withColumn(DELETED, F.lit(False)).withColumn("_new", F.lit(1))
+    fresh = fresh.withColumn(BUCKET, bucket_of(key, buckets))
+    touched = fresh.select(BUCKET)
+    current = None
+    if _exists(table):
+        try:
+            current = spark.read.parquet(table)
+        except Exception:
+            current = None
+    if current is not None and deleted is not None:
+        dkeys = deleted.select(*key).distinct()
+        live_hit = current.where(~F.col(DELETED)).join(dkeys, key, "left_semi").select(BUCKET)
+        revived = current.where(F.col(DELETED)).join(dkeys, key, "left_anti").select(BUCKET)
+        touched = touched.unionByName(live_hit).unionByName(revived)
+    # At most ``buckets`` small ints: the list drives partition pruning of the read below.
+    chosen = sorted(r[0] for r in touched.distinct().collect())
+    if not chosen:
+        return
+    merged = fresh.where(F.col(BUCKET).isin(chosen))
+    if current is not None:
+        old = current.where(F.col(BUCKET).isin(chosen)).withColumn("_new", F.lit(0))
+        merged = old.select(*merged.columns).unionByName(merged)
+    order = F.struct(*[F.col(c) for c in (newer or [])], F.col("_new"))
+    best = (merged.groupBy(*key)
+            .agg(F.max_by(F.struct(*value_cols, F.col(BUCKET)), order).alias("_v"))
+            .select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols], F.col(f"_v.{BUCKET}").alias(BUCKET)))
+    if deleted is not None:
+        flags = deleted.select(*key).distinct().withColumn("_flag", F.lit(True))
+        best = best.join(flags, key, "left").withColumn(DELETED, F.col("_flag").isNotNull()).drop("_flag")
+    else:
+        best = best.withColumn(DELETED, F.lit(False))
+    best.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table))
+    local = staging[len("file:"):] if staging.startswith("file:") else staging
+    if "://" not in local:
+        shutil.rmtree(local, ignore_errors=True)

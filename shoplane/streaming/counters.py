@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplane.operators import metrics
-from shoplane.streaming.common import latest_snapshot, with_trigger, write_snapshot
+from shoplane.sources import keyed_table
+from shoplane.streaming.common import with_trigger
 
 KEY = ["window_start", "metric", "instance", "topic"]
 
 
 def start_counter_rate(samples: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
                        lateness: str | None = None, length: str = "60 seconds",
-                       slide: str = "15 seconds") -> StreamingQuery:
-    """Keep a table of counter rates per series and sliding window as samples stream in.
+                       slide: str = "15 seconds", buckets: int = keyed_table.DEFAULT_BUCKETS) -> StreamingQuery:
+    """Keep a keyed table of counter rates per series and sliding window as samples stream in.
 
     A stateful aggregation keeps each (series, window)'s distinct samples in
     the checkpointed state store; every micro-batch emits the groups it
-    changed, and their rates replace the stored rows of the same key in the
-    next snapshot of ``table``.  A late sample therefore still changes its
-    window, however late it comes, and each window has exactly one row in the
-    table.  Without ``lateness`` the state keeps every window; with it (for
-    example "1 hour") windows older than the watermark are dropped from state
-    and later samples for them are ignored.
+    changed, and their rates replace the stored rows of the same key
+    (``sources.keyed_table``; only the buckets concerned are rewritten).  A
+    late sample therefore still changes its window, however late it comes,
+    and each window has exactly one row.  Without ``lateness`` the state keeps
+    every window; with it (for example "1 hour") windows older than the
+    watermark leave the state and later samples for them are ignored.
     """
     src = metrics.counter_samples(samples)
     if lateness:
@@ -32,17 +33,9 @@ def start_counter_rate(samples: DataFrame, table: str, checkpoint: str, trigger:
     grouped = metrics.window_samples(src, length, slide)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rates = batch.select(*KEY, metrics.rate_of(F.col("samples")).alias("rate"))
-        _, previous = latest_snapshot(spark, table, before=batch_id)
-        if previous is None:
-            merged = rates.where(F.col("rate").isNotNull())
-        else:
-            keys = rates.select(*KEY)
-            cond = [previous[c].eqNullSafe(keys[c]) for c in KEY]
-            kept = previous.join(keys, cond, "left_anti")
-            merged = kept.unionByName(rates.where(F.col("rate").isNotNull()))
-        write_snapshot(merged, table, batch_id)
+        rates = (batch.select(*KEY, metrics.rate_of(F.col("samples")).alias("rate"))
+                 .where(F.col("rate").isNotNull()))
+        keyed_table.upsert(table, rates, KEY, f"{table}_staging/batch={batch_id}", buckets=buckets)
 
     writer = (grouped.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

@@ -9,45 +9,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplane.operators import catalog, moderation
-from shoplane.streaming.common import latest_snapshot, with_trigger, write_snapshot
+from shoplane.sources import keyed_table
+from shoplane.streaming.common import with_trigger
 
 CURRENT_FIELDS = ["name", "description", "price", "category", "brand", "stock", "updated_at"]
 ORDER = ["arrived_at", "_partition", "_offset"]
 
 
 def start_catalog_upsert(records: DataFrame, load_denylist: Callable[[], DataFrame], table: str,
-                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         checkpoint: str, trigger: dict | None = None,
+                         buckets: int = keyed_table.DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep one current row per product: each batch's newest versions merged in, banned ids removed.
 
-    The table is a series of snapshots ``table/snapshot=<batch_id>``.  Batch n
-    reads the newest snapshot before n, keeps per id the later arrival of the
-    stored row and the batch's newest record (older arrivals never overwrite
-    newer ones), removes ids on the current deny list and writes snapshot n.
-    A retried batch rebuilds the same snapshot from the same predecessor, so
-    a restart neither loses nor repeats a merge.
+    ``table`` is a keyed table (``sources.keyed_table``) bucketed by
+    product_id.  Batch n takes, per id, its last-arriving record, merges it
+    with the stored row (the later arrival wins, so older arrivals never
+    overwrite newer ones) and applies the deny list as it stands at that
+    batch; only the buckets concerned are rewritten.  Merges are idempotent,
+    so a restart neither loses nor repeats one.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         decoded = catalog.decode_products(batch, tuple(["product_id"] + CURRENT_FIELDS))
         fresh = (catalog.latest_versions(decoded.withColumn("_partition", F.col("partition"))
                                          .withColumn("_offset", F.col("offset")),
                                          CURRENT_FIELDS + ["_partition", "_offset"]))
-        if fresh.isEmpty():
-            return
-        _, previous = latest_snapshot(spark, table, before=batch_id)
-        merged = fresh if previous is None else previous.unionByName(fresh)
-        best = merged.groupBy("product_id").agg(
-            F.max_by(F.struct(*CURRENT_FIELDS, *ORDER), F.struct(*ORDER)).alias("v"))
-        rows = best.select("product_id", *[F.col(f"v.{c}").alias(c) for c in CURRENT_FIELDS + ORDER])
-        write_snapshot(moderation.moderate(rows, load_denylist()), table, batch_id)
+        keyed_table.upsert(table, fresh, ["product_id"], f"{table}_staging/batch={batch_id}", newer=ORDER,
+                           deleted=moderation.denylist_ids(load_denylist()), buckets=buckets)
 
     writer = records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
 def read_current(spark, table: str) -> DataFrame | None:
-    """The newest snapshot of the current-catalog table, without bookkeeping columns."""
-    _, df = latest_snapshot(spark, table)
+    """The current rows of the table, without bookkeeping columns."""
+    df = keyed_table.read_table(spark, table)
     if df is None:
         return None
     return df.select("product_id", *CURRENT_FIELDS, "arrived_at")

@@ -14,7 +14,7 @@ from shoplane.schemas import DENYLIST, METRIC, TOPIC_RECORD
 from shoplane.sources.denylist_store import read_denylist, save_denylist
 from shoplane.sources.topics import read_topic
 from shoplane.streaming.archive import start_product_archive, start_view_history
-from shoplane.streaming.common import latest_snapshot
+from shoplane.sources import keyed_table
 from shoplane.streaming.counters import start_counter_rate
 from shoplane.streaming.moderation import start_moderation
 from shoplane.streaming.upsert import read_current, start_catalog_upsert
@@ -108,7 +108,7 @@ def test_streaming_counter_rate_counts_late_samples(spark, scratch):
     spark.createDataFrame(late, METRIC).coalesce(1).write.parquet(f"{scratch}/src/b2")
     stream = spark.readStream.schema(METRIC).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*")
     start_counter_rate(stream, f"{scratch}/rates", f"{scratch}/ck", ONCE).awaitTermination()
-    _, got = latest_snapshot(spark, f"{scratch}/rates")
+    got = keyed_table.read_table(spark, f"{scratch}/rates")
     want = metrics.counter_rate(spark.read.parquet(f"{scratch}/src/*"))
     cols = ["window_start", "metric", "instance", "topic", "rate"]
     got_rows = {tuple(r[:4]): r[4] for r in got.select(cols).collect()}
@@ -117,3 +117,21 @@ def test_streaming_counter_rate_counts_late_samples(spark, scratch):
     assert all(got_rows[k] == pytest.approx(want_rows[k]) for k in want_rows)
     at0 = got.where(F.col("window_start") == F.lit(T0)).first()["rate"]
     assert at0 == pytest.approx((10 + 20 + 5) / 45)
+
+
+def test_upsert_follows_bans_and_unbans(spark, scratch):
+    src = f"{scratch}/src"
+    _write_records(spark, src, "b1", [_product(str(i), f"v{i}", i, 10) for i in range(1, 6)])
+    _write_records(spark, src, "b2", [_product("6", "v6", 10, 20)])
+    _write_records(spark, src, "b3", [_product("7", "v7", 11, 30), _product("1", "old", 12, 1)])
+    # The list each micro-batch sees: ids 1 and 2 banned, then 1 unbanned, then 2 unbanned.
+    lists = iter([["1", "2"], ["2"], []])
+
+    def deny_list_of_the_batch():
+        return spark.createDataFrame([(i,) for i in next(lists)], DENYLIST)
+
+    q = start_catalog_upsert(_stream(spark, src), deny_list_of_the_batch, f"{scratch}/t", f"{scratch}/ck",
+                             ONCE, buckets=4)
+    q.awaitTermination()
+    got = {r["product_id"]: r["name"] for r in read_current(spark, f"{scratch}/t").collect()}
+    assert got == {str(i): f"v{i}" for i in range(1, 8)}
