@@ -115,9 +115,14 @@ def user_activity(decoded: DataFrame) -> DataFrame:
 
 
 def daily_product_views(inter: DataFrame) -> DataFrame:
-    """Views and distinct viewers per (event day, product); needs ``event_time``."""
+    """Views and distinct viewers per (UTC event day, product); needs ``event_time``.
+
+    The day is computed from the instant itself, so it does not move with the
+    session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
     return (inter.where(F.col("event_time").isNotNull())
-            .groupBy(F.to_date("event_time").alias("day"), "product_id")
+            .groupBy(day.alias("day"), "product_id")
             .agg(F.count("*").alias("views"), F.countDistinct("user_id").alias("viewers")))
 
 

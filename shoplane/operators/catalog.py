@@ -73,21 +73,23 @@ def newest_adjustments(adjustments: DataFrame) -> DataFrame:
                     F.col("a.available").alias("new_available")))
 
 
-def apply_adjustments(products: DataFrame, adjustments: DataFrame) -> DataFrame:
+def apply_adjustments(products: DataFrame, adjustments: DataFrame, fill_missing_stock: bool = True) -> DataFrame:
     """Reprice and restock products by their newest draw.
 
     ``price.amount`` becomes ``round(amount * factor, 2)`` in decimal, half-up;
     ``stock.available`` becomes the draw's quantity when it has one.  A null
     factor, a null quantity or no draw leaves the field unchanged; a null
-    price stays null, and a null stock becomes (drawn quantity, null) when a
-    quantity was drawn.  Adjustments of unknown products are ignored.  Adds
-    ``old_amount``; every other field is unchanged.
+    price stays null.  A null stock becomes (drawn quantity, null) when a
+    quantity was drawn, or stays null with ``fill_missing_stock=False`` (the
+    published feed copies a missing stock as missing).  Adjustments of unknown
+    products are ignored.  Adds ``old_amount``; every other field is unchanged.
     """
     newest = newest_adjustments(adjustments)
     joined = products.join(newest, "product_id", "left")
     new_price = F.when(F.col("price").isNull(), F.col("price")).otherwise(
         F.col("price").withField("amount", scale_amount(F.col("price.amount"), F.col("price_factor"))))
     new_stock = (F.when(F.col("new_available").isNull(), F.col("stock"))
+                 .when(F.col("stock").isNull() & F.lit(not fill_missing_stock), F.col("stock"))
                  .when(F.col("stock").isNull(),
                        F.struct(F.col("new_available").alias("available"),
                                 F.lit(None).cast("int").alias("reserved")))

@@ -34,14 +34,14 @@ def product_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("key", "product_id", "name", "price", "stock", "tags", "specifications", "updated_at")
 
 
-def adjusted_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_catalog(spark: SparkSession, data_dir: str, fill_missing_stock: bool = True) -> DataFrame:
     adjustments = read_table(spark, data_dir, "price_adjustments", PRICE_ADJUSTMENTS)
-    return catalog.apply_adjustments(catalog_scan(spark, data_dir), adjustments)
+    return catalog.apply_adjustments(catalog_scan(spark, data_dir), adjustments, fill_missing_stock)
 
 
 def catalog_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every catalog row, repriced and restocked by its newest draw, to the products topic."""
-    adjusted = adjusted_catalog(spark, data_dir).drop("old_amount")
+    adjusted = adjusted_catalog(spark, data_dir, fill_missing_stock=False).drop("old_amount")
     back = _publish_and_read_back(spark, adjusted, "catalog_feed_publish")
     return back.select(F.col("key").cast("string").alias("key"), "product_id", "name",
                        F.col("price.amount").alias("amount"), F.col("price.currency").alias("currency"),

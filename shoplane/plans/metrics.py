@@ -9,7 +9,7 @@ from shoplane.schemas import JMX_READING, METRIC
 from shoplane.sources.tables import read_table
 
 # The moment active_controllers reports by default.
-DEFAULT_AT = "2026-03-16 03:00:00"
+DEFAULT_AT = "2026-03-16T03:00:00Z"
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shoplane.session import run_dir
 from shoplane.sources.topics import keyed_records, write_topic
 
 # Views before this time train the model that als_predict scores later views with.
-PREDICT_CUTOFF = "2026-03-23 00:00:00"
+PREDICT_CUTOFF = "2026-03-23T00:00:00Z"
 
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster") from None
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -29,7 +29,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     would do it in one task.  A scan of many files already has enough
     partitions and is left alone, so on a large input this adds no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) leave the scan as it is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
