@@ -120,18 +120,19 @@ def dashboard(samples: DataFrame, length: str = "60 seconds", slide: str = "15 s
     messages_in by topic, bytes_in and bytes_out totals (label ''), and
     active_controllers = sum over instances of each one's last gauge value in
     the window.  A window appears for a panel only if some series contributes.
+
+    One scan and one (series, window) aggregation serve all panels: counter
+    groups yield their rate, gauge groups their last sample.
     """
-    rates = counter_rate(samples, length, slide)
-    msgs = message_rate_by_topic(rates).select("window_start", F.lit("messages_in").alias("panel"),
-                                               F.col("topic").alias("label"), F.col("rate").alias("value"))
-    bytes_ = (rates.where(F.col("metric").isin(BYTES_IN, BYTES_OUT))
-              .groupBy("window_start", F.when(F.col("metric") == BYTES_IN, "bytes_in")
-                       .otherwise("bytes_out").alias("panel"))
-              .agg(F.sum("rate").alias("value"))
-              .select("window_start", "panel", F.lit("").alias("label"), "value"))
-    w = F.window("ts", length, slide)
-    gauge = (samples.where((F.col("metric") == ACTIVE_CONTROLLERS) & F.col("value").isNotNull())
-             .groupBy(w.alias("w"), "instance").agg(F.max_by("value", "ts").alias("last"))
-             .groupBy(F.col("w.start").alias("window_start")).agg(F.sum("last").alias("value"))
-             .select("window_start", F.lit("active_controllers").alias("panel"), F.lit("").alias("label"), "value"))
-    return msgs.unionByName(bytes_).unionByName(gauge)
+    used = (F.col("metric").isin(MESSAGES_IN, BYTES_IN, BYTES_OUT, ACTIVE_CONTROLLERS)
+            & F.col("value").isNotNull())
+    grouped = window_samples(samples.where(used).select(*SERIES, "ts", "value"), length, slide)
+    is_gauge = F.col("metric") == ACTIVE_CONTROLLERS
+    value = F.when(is_gauge, F.element_at(F.array_sort(F.col("samples")), -1)["value"]).otherwise(
+        rate_of(F.col("samples")))
+    panel = (F.when(F.col("metric") == MESSAGES_IN, "messages_in").when(F.col("metric") == BYTES_IN, "bytes_in")
+             .when(F.col("metric") == BYTES_OUT, "bytes_out").otherwise("active_controllers"))
+    label = F.when(F.col("metric") == MESSAGES_IN, F.col("topic")).otherwise(F.lit(""))
+    return (grouped.select("window_start", panel.alias("panel"), label.alias("label"), value.alias("value"))
+            .where(F.col("value").isNotNull())
+            .groupBy("window_start", "panel", "label").agg(F.sum("value").alias("value")))
