@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A side is broadcast only when it is proven to hold at most this many rows.
-# Narrow id lists of this length stay well under executor memory.
+# Narrow rows (ids, a term and a count) of this many stay well under executor
+# memory; call sites with wide rows pass a lower bound.
 BROADCAST_MAX_ROWS = 1_000_000
 
 

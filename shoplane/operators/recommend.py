@@ -157,10 +157,20 @@ def first_lists(messages: DataFrame, order: tuple[str, ...] = ("timestamp", "par
     return first.select("user_id", F.coalesce(F.col("m.products"), empty).alias("products"))
 
 
+# Published lists are wide rows (up to five items with names); this many of
+# them stay well under a broadcast's memory budget.
+LISTS_BROADCAST_MAX_ROWS = 100_000
+
+
 def lookup(requests: DataFrame, lists: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Each request's list: the user's first published list, or an empty list."""
+    """Each request's list: the user's first published list, or an empty list.
+
+    Lists are broadcast only when few enough; otherwise the join shuffles,
+    and adaptive execution splits the partition of a user with many requests.
+    """
     empty = F.array().cast(lists.schema["products"].dataType.simpleString())
-    joined = requests.select(*keep, "user_id").join(broadcast_if_small(lists), "user_id", "left")
+    small = broadcast_if_small(lists, LISTS_BROADCAST_MAX_ROWS)
+    joined = requests.select(*keep, "user_id").join(small, "user_id", "left")
     return joined.select(*keep, "user_id", F.coalesce(F.col("products"), empty).alias("products"))
 
 
