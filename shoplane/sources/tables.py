@@ -21,16 +21,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return df
 
 
+# A scan is spread to at most this many partitions: enough to keep a few
+# hundred cores busy on a handful of files, never a reshuffle of a table that
+# already arrives in many splits.
+SPREAD_MAX_PARTITIONS = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the session has cores.
 
     Decoding JSON, matching patterns and scoring joins are per-row CPU work
     that runs before the first shuffle, so a scan of one unsplittable file
-    would do it in one task.  A scan of many files already has enough
-    partitions and is left alone, so on a large input this adds no shuffle.
+    would do it in one task.  The target is the session's cores, capped at
+    ``SPREAD_MAX_PARTITIONS``; a scan of many files already has more
+    partitions than that and is left alone, so large inputs get no shuffle.
     """
     try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        target = min_partitions or min(cores, SPREAD_MAX_PARTITIONS)
         partitions = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without the RDD API (Spark Connect) leave the scan as it is.
