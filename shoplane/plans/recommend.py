@@ -30,11 +30,22 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE of the stand-in prediction 1 / (views of the pair) against rating 1.0."""
-    inter = inputs.interactions(spark, data_dir)
-    counts = recommend.view_counts(inter)
-    scored = inter.join(counts, ["user_id", "product_id"]).withColumn("prediction", 1.0 / F.col("views"))
-    return recommend.rmse(scored)
+    """RMSE of the stand-in prediction 1 / (views of the pair) against each view's rating.
+
+    Every one of a pair's n views has the same prediction 1/n, so the mean
+    over views is a weighted mean over pairs: one aggregation, with no join
+    of the views back to their pair (which would put a pair holding a third
+    of all views in one task).
+    """
+    per_pair = (inputs.interactions(spark, data_dir).groupBy("user_id", "product_id")
+                .agg(F.count("*").alias("n"), F.sum(F.col("rating")).alias("sum_r"),
+                     F.sum(F.col("rating") * F.col("rating")).alias("sum_r2")))
+    p = 1.0 / F.col("n")
+    # sum over the pair's rows of (p - r)^2 = n p^2 - 2 p sum(r) + sum(r^2)
+    sq = F.col("n") * p * p - 2 * p * F.col("sum_r") + F.col("sum_r2")
+    total = per_pair.agg(F.sum(sq).alias("sq"), F.sum("n").alias("n"))
+    return total.select(F.sqrt(F.col("sq") / F.col("n")).alias("rmse"),
+                        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def _tuned(spark: SparkSession, data_dir: str, inter: DataFrame | None = None):
