@@ -141,18 +141,24 @@ def payload_items(messages: DataFrame, keep: tuple[str, ...] = ("partition", "of
                     F.col("item.product_id").alias("product_id"), F.col("item.rating").alias("rating")))
 
 
-def first_lists(messages: DataFrame, order: tuple[str, ...] = ("timestamp", "partition", "offset")) -> DataFrame:
-    """(user_id, products): each user's first message in arrival order.
-
-    Items are flattened to {product_id, rating, name, amount, currency}; a
-    first message without a ``products`` list gives an empty list.
+def first_lists(messages: DataFrame, order: tuple[str, ...] = ("timestamp", "partition", "offset"),
+                pick: str = "first") -> DataFrame:
+    """(user_id, products): each user's first message in arrival order, or newest with ``pick="latest"``.
+
+    A client waiting on the topic sees the first message for its user; a
+    table holding the full history answers with the newest instead.  Items
+    are flattened to {product_id, rating, name, amount, currency}; a chosen
+    message without a ``products`` list gives an empty list.
     """
+    if pick not in ("first", "latest"):
+        raise ValueError("pick must be 'first' or 'latest'")
+    choose = F.min_by if pick == "first" else F.max_by
     flat = F.transform("products", lambda x: F.struct(
         x["product_id"].alias("product_id"), x["rating"].alias("rating"), x["name"].alias("name"),
         x["price"]["amount"].alias("amount"), x["price"]["currency"].alias("currency")))
     first = (messages.where(F.col("user_id").isNotNull())
-             .groupBy("user_id").agg(F.min_by(F.struct(flat.alias("products")),
-                                              F.struct(*[F.col(c) for c in order])).alias("m")))
+             .groupBy("user_id").agg(choose(F.struct(flat.alias("products")),
+                                            F.struct(*[F.col(c) for c in order])).alias("m")))
     empty = F.array().cast("array<struct<product_id:string,rating:double,name:string,amount:double,currency:string>>")
     return first.select("user_id", F.coalesce(F.col("m.products"), empty).alias("products"))
 

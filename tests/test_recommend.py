@@ -109,6 +109,9 @@ def test_lookup_takes_the_first_message(spark):
     got = {r["offset"]: [(p["product_id"], p["name"], p["amount"]) for p in r["products"]]
            for r in recommend.lookup(requests, recommend.first_lists(msgs)).collect()}
     assert got == {1: [("10", "Kettle", 9.5)], 2: [], 3: [], 4: [], 5: [("10", "Kettle", 9.5)]}
+    newest = {r["offset"]: len(r["products"])
+              for r in recommend.lookup(requests, recommend.first_lists(msgs, pick="latest")).collect()}
+    assert newest == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0}
 
 
 def test_payload_and_enrich_keep_order(spark):
