@@ -38,9 +38,9 @@ def _valid_id(expr: str) -> str:
             f"AND TRY_CAST({digits} AS BIGINT) <= 2147483647 THEN TRY_CAST({digits} AS INTEGER) END")
 
 
-def _records(table: str) -> str:
-    return (f"raw AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", decode(value) AS v FROM {table}), "
-            f"rec AS (SELECT *, {_IS_OBJECT} AS is_obj FROM raw)")
+def _records(table: str, prefix: str = "") -> str:
+    return (f"{prefix}raw AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", decode(value) AS v "
+            f"FROM {table}), {prefix}rec AS (SELECT *, {_IS_OBJECT} AS is_obj FROM {prefix}raw)")
 
 
 # Decoded product feed records (id, name, price, stock, times) with record position.
@@ -56,11 +56,11 @@ PRODUCT_RECORDS_DECODED = (
 
 # Decoded client requests with record position and arrival.
 REQUESTS_DECODED = (
-    f"{_records('request_records')}, "
+    f"{_records('request_records', 'q')}, "
     f"requests AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", "
     f"{_text('$.type')} AS type, {_text('$.query')} AS query, {_text('$.user_id')} AS user_id, "
     f"{_text('$.product_id')} AS product_id, {_time('$.timestamp')} AS event_time, "
-    f"{_int('$.results_count')} AS results_count FROM rec)"
+    f"{_int('$.results_count')} AS results_count FROM qrec)"
 )
 
 # Valid view interactions with event time.
@@ -380,6 +380,14 @@ SEARCH_EVENT_SQL = (
     "FROM search_queries q LEFT JOIN n USING (query_id)"
 )
 
+SEARCH_ZERO_RESULT_TERMS_SQL = (
+    f"WITH {_INDEX}, {REQUESTS_DECODED}, "
+    "st AS (SELECT unnest(list_distinct(regexp_extract_all(lower(query), '[\\p{L}\\p{N}]+'))) AS term "
+    "FROM requests WHERE type = 'search' AND query IS NOT NULL) "
+    "SELECT term, count(*) AS searches FROM st WHERE NOT EXISTS (SELECT 1 FROM idx WHERE idx.term = st.term) "
+    "GROUP BY term"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "catalog_scan": CATALOG_SCAN_SQL,
     "denylist_scan": DENYLIST_SCAN_SQL,
@@ -419,4 +427,5 @@ ORACLE_SQL: dict[str, str] = {
     "search_top_k": SEARCH_TOP_K_SQL,
     "search_results_count": SEARCH_RESULTS_COUNT_SQL,
     "search_event": SEARCH_EVENT_SQL,
+    "search_zero_result_terms": SEARCH_ZERO_RESULT_TERMS_SQL,
 }
