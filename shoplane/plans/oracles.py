@@ -51,7 +51,9 @@ PRODUCT_RECORDS_DECODED = (
     f"{_text('$.description')} AS description, {_text('$.category')} AS category, "
     f"{_text('$.brand')} AS brand, {_double('$.price.amount')} AS amount, "
     f"{_text('$.price.currency')} AS currency, {_int('$.stock.available')} AS available, "
-    f"{_int('$.stock.reserved')} AS reserved, {_time('$.updated_at')} AS updated_at FROM rec)"
+    f"{_int('$.stock.reserved')} AS reserved, {_time('$.updated_at')} AS updated_at, "
+    f"is_obj AND json_type(v, '$.price') = 'OBJECT' AS price_obj, "
+    f"is_obj AND json_type(v, '$.stock') = 'OBJECT' AS stock_obj FROM rec)"
 )
 
 # Decoded client requests with record position and arrival.
@@ -153,12 +155,12 @@ CATALOG_LATEST_SQL = (
     f"WITH {PRODUCT_RECORDS_DECODED} SELECT product_id, "
     "arg_max_null(name, (\"timestamp\", \"partition\", \"offset\")) AS name, "
     "arg_max_null(description, (\"timestamp\", \"partition\", \"offset\")) AS description, "
-    "arg_max_null(amount, (\"timestamp\", \"partition\", \"offset\")) AS amount, "
-    "arg_max_null(currency, (\"timestamp\", \"partition\", \"offset\")) AS currency, "
+    "arg_max_null(CASE WHEN price_obj THEN {'amount': amount, 'currency': currency} END, "
+    "(\"timestamp\", \"partition\", \"offset\")) AS price, "
     "arg_max_null(category, (\"timestamp\", \"partition\", \"offset\")) AS category, "
     "arg_max_null(brand, (\"timestamp\", \"partition\", \"offset\")) AS brand, "
-    "arg_max_null(available, (\"timestamp\", \"partition\", \"offset\")) AS available, "
-    "arg_max_null(reserved, (\"timestamp\", \"partition\", \"offset\")) AS reserved, "
+    "arg_max_null(CASE WHEN stock_obj THEN {'available': available, 'reserved': reserved} END, "
+    "(\"timestamp\", \"partition\", \"offset\")) AS stock, "
     "arg_max_null(updated_at, (\"timestamp\", \"partition\", \"offset\")) AS updated_at, "
     "max(\"timestamp\") AS arrived_at FROM products WHERE product_id IS NOT NULL GROUP BY product_id"
 )
