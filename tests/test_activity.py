@@ -22,6 +22,7 @@ def _view(user, product, ts="2026-03-01T00:00:00Z", t="view"):
 
 
 def test_only_exact_views_become_interactions(spark):
+    # Made-up events for the test, including broken JSON and wrongly typed ids.
     vals = [_view("7", "1"), _view("007", "1"), _view("u1", "1"), _view("1.5", "1"), _view("3000000000", "1"),
             _view("7", "1", t="View"), _view("7", "1", t=" view"), _view(7, 1), "{bad", None,
             json.dumps({"type": None, "user_id": "7", "product_id": "1"})]
@@ -30,6 +31,7 @@ def test_only_exact_views_become_interactions(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up events for the test; the first three are deliberately not JSON objects.
     vals = ["{bad", "", "null", json.dumps({"type": "click"}), json.dumps({"type": "view", "user_id": "u1"}),
             json.dumps({"type": "view", "user_id": "1", "product_id": "x"}), _view("1", "2", ts="yesterday"),
             _view("1", "2"), json.dumps({"type": "search", "query": "q"}),

@@ -20,6 +20,7 @@ def _records(spark, values):
 
 
 def test_permissive_decoding(spark):
+    # Made-up feed values for the test, deliberately malformed or oddly typed.
     vals = [
         (None, "{bad", 0, 1, 1),
         ("7", json.dumps({"product_id": "7", "extra": 1, "price": {"amount": "1.5", "currency": "RUB"},

@@ -97,6 +97,7 @@ def _messages(spark, values):
 
 
 def test_lookup_takes_the_first_message(spark):
+    # Made-up messages for the test; one is deliberately broken JSON.
     item = {"product_id": "10", "rating": 0.5, "name": "Kettle", "price": {"amount": 9.5, "currency": "RUB"}}
     msgs = _messages(spark, [
         (json.dumps({"user_id": "1", "products": [item]}), 10),

@@ -57,6 +57,7 @@ def test_moderation_rereads_the_list_each_batch(spark, scratch):
 
 
 def test_archive_restart_adds_no_duplicates(spark, scratch):
+    # Made-up records for the test; the last value is deliberately broken JSON.
     src = f"{scratch}/src"
     _write_records(spark, src, "b1", [_product(str(i), f"P{i}", i, i) for i in range(3)])
     _write_records(spark, src, "b2", [_product(str(i), f"P{i}", i, i) for i in range(3, 6)] + [
@@ -69,6 +70,7 @@ def test_archive_restart_adds_no_duplicates(spark, scratch):
 
 
 def test_view_history_equals_batch(spark, scratch):
+    # Made-up requests for the test, with one deliberately broken value.
     src = f"{scratch}/src"
     vals = [json.dumps({"type": "view", "user_id": str(u), "product_id": str(p), "timestamp": "2026-03-01 10:00:00"})
             for u, p in [(1, 2), (1, 2), (3, 4), (5, 6)]] + ["{bad", json.dumps({"type": "search", "query": "x"})]
