@@ -135,3 +135,24 @@ def approx_viewers(inter: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     return (inter.groupBy("product_id")
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_est")))
+
+
+# A view arriving later than this after its event time counts as late.
+LATE_AFTER_SECONDS = 600
+
+
+def event_lateness(decoded: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC event day: views with an event time, how many arrived late, and the worst delay.
+
+    The delay is arrival (the record's ``timestamp``) minus event time, in
+    seconds; it bounds the lateness a streaming watermark on event time must
+    allow before it starts dropping views.
+    """
+    v = views(decoded).where(F.col("event_time").isNotNull())
+    delay = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / 1e6
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    return (v.select(day.alias("day"), delay.alias("delay"))
+            .groupBy("day")
+            .agg(F.count("*").alias("views"),
+                 F.count(F.when(F.col("delay") > late_after_seconds, 1)).alias("late_views"),
+                 F.max("delay").alias("max_delay_seconds")))

@@ -390,6 +390,14 @@ SEARCH_ZERO_RESULT_TERMS_SQL = (
     "GROUP BY term"
 )
 
+EVENT_LATENESS_SQL = (
+    f"WITH {REQUESTS_DECODED}, v AS (SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, "
+    "(epoch_us(\"timestamp\") - epoch_us(event_time)) / 1e6 AS delay FROM requests "
+    "WHERE type = 'view' AND event_time IS NOT NULL) "
+    "SELECT day, count(*) AS views, count(*) FILTER (WHERE delay > 600) AS late_views, "
+    "max(delay) AS max_delay_seconds FROM v GROUP BY day"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "catalog_scan": CATALOG_SCAN_SQL,
     "denylist_scan": DENYLIST_SCAN_SQL,
@@ -430,4 +438,5 @@ ORACLE_SQL: dict[str, str] = {
     "search_results_count": SEARCH_RESULTS_COUNT_SQL,
     "search_event": SEARCH_EVENT_SQL,
     "search_zero_result_terms": SEARCH_ZERO_RESULT_TERMS_SQL,
+    "event_lateness": EVENT_LATENESS_SQL,
 }

@@ -52,3 +52,13 @@ def test_search_log_stats_normalizes_text(spark):
     rows = activity.search_log_stats(activity.decode_requests(_requests(spark, vals))).collect()
     assert [(r["query_text"], r["searches"], r["zero_results"], r["mean_results"]) for r in rows] == \
         [("red kettle", 3, 1, 2.0)]
+
+
+def test_event_lateness(spark):
+    # Made-up views for the test: arrivals are T0 + offset seconds (see _requests).
+    vals = [_view("1", "2", ts="2026-03-01T23:59:00Z"), _view("1", "2", ts="2026-03-02T00:00:00Z"),
+            _view("1", "2", ts="2026-03-01T00:00:00Z"), _view("1", "2", ts="bad"),
+            json.dumps({"type": "search", "query": "q", "timestamp": "2026-03-01T00:00:00Z"})]
+    rows = {r["day"].isoformat(): (r["views"], r["late_views"], r["max_delay_seconds"])
+            for r in activity.event_lateness(activity.decode_requests(_requests(spark, vals))).collect()}
+    assert rows == {"2026-03-01": (2, 1, 86402.0), "2026-03-02": (1, 0, 1.0)}
