@@ -114,6 +114,26 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(F.col("prev") != F.col("amount"), 1)).alias("changes")))
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: distinct feed versions, and how stale its newest version was when it arrived.
+
+    The feed re-sends every product with new prices but an unchanged
+    ``updated_at``; ``stale_seconds`` (arrival of the newest version minus its
+    ``updated_at``) shows products whose content has not changed for long.
+    Replayed records count once; null when the newest version has no
+    ``updated_at``.
+    """
+    d = (inputs.decoded_products(spark, data_dir).where(F.col("product_id").isNotNull())
+         .select("topic", "partition", "offset", "timestamp", "product_id", "updated_at")
+         .dropDuplicates(["topic", "partition", "offset"]))
+    arrival = F.struct("timestamp", "partition", "offset")
+    per_product = d.groupBy("product_id").agg(
+        F.count("*").alias("versions"), F.max_by("updated_at", arrival).alias("updated_at"),
+        F.max("timestamp").alias("arrived_at"))
+    stale = (F.unix_micros("arrived_at") - F.unix_micros("updated_at")) / 1e6
+    return per_product.select("product_id", "versions", "updated_at", "arrived_at", stale.alias("stale_seconds"))
+
+
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per topic partition (replays once), with the first and last offset."""
     r = inputs.records(spark, data_dir, "product_records").select("topic", "partition", "offset")

@@ -398,6 +398,16 @@ EVENT_LATENESS_SQL = (
     "max(delay) AS max_delay_seconds FROM v GROUP BY day"
 )
 
+FEED_FRESHNESS_SQL = (
+    f"WITH {PRODUCT_RECORDS_DECODED}, d AS (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * "
+    "FROM products WHERE product_id IS NOT NULL), "
+    "n AS (SELECT product_id, count(*) AS versions, "
+    "arg_max_null(updated_at, (\"timestamp\", \"partition\", \"offset\")) AS updated_at, "
+    "max(\"timestamp\") AS arrived_at FROM d GROUP BY product_id) "
+    "SELECT product_id, versions, updated_at, arrived_at, "
+    "(epoch_us(arrived_at) - epoch_us(updated_at)) / 1e6 AS stale_seconds FROM n"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "catalog_scan": CATALOG_SCAN_SQL,
     "denylist_scan": DENYLIST_SCAN_SQL,
@@ -439,4 +449,5 @@ ORACLE_SQL: dict[str, str] = {
     "search_event": SEARCH_EVENT_SQL,
     "search_zero_result_terms": SEARCH_ZERO_RESULT_TERMS_SQL,
     "event_lateness": EVENT_LATENESS_SQL,
+    "feed_freshness": FEED_FRESHNESS_SQL,
 }
