@@ -9,7 +9,9 @@ a key that is deleted and later restored gets back its newest row.
 
 The merged buckets are first written to a staging folder of the batch and
 then copied over the table, so no Spark job reads and overwrites the same
-files.  Merges are idempotent (the newest row per key wins, or the new row
+files.  A fingerprint of the deleted set last applied is kept next to the
+table; while the set is unchanged, an upsert does not look beyond the
+buckets of its own rows.  Merges are idempotent (the newest row per key wins, or the new row
 when there is no ordering), so a batch that is retried after a crash that
 left some buckets already replaced produces the same table.
 """
@@ -69,7 +71,9 @@ def upsert(table: str, rows: DataFrame, key: list[str], staging: str, newer: lis
             current = spark.read.parquet(table)
         except Exception:
             current = None
-    if current is not None and deleted is not None:
+    applied = _fingerprint(deleted, key) if deleted is not None else None
+    if current is not None and deleted is not None and applied != _stored_fingerprint(spark, table):
+        # The deleted set changed since the last upsert: find every bucket it affects.
         dkeys = deleted.select(*key).distinct()
         live_hit = current.where(~F.col(DELETED)).join(dkeys, key, "left_semi").select(BUCKET)
         revived = current.where(F.col(DELETED)).join(dkeys, key, "left_anti").select(BUCKET)
@@ -77,6 +81,8 @@ def upsert(table: str, rows: DataFrame, key: list[str], staging: str, newer: lis
     # At most ``buckets`` small ints: the list drives partition pruning of the read below.
     chosen = sorted(r[0] for r in touched.distinct().collect())
     if not chosen:
+        if applied is not None:
+            _store_fingerprint(spark, table, applied)
         return
     merged = fresh.where(F.col(BUCKET).isin(chosen))
     if current is not None:
@@ -97,3 +103,33 @@ def upsert(table: str, rows: DataFrame, key: list[str], staging: str, newer: lis
     local = staging[len("file:"):] if staging.startswith("file:") else staging
     if "://" not in local:
         shutil.rmtree(local, ignore_errors=True)
+    if applied is not None:
+        _store_fingerprint(spark, table, applied)
+
+
+def _fingerprint(keys: DataFrame, key: list[str]) -> tuple:
+    """Count and hash sum of a set of keys: equal sets give equal fingerprints."""
+    row = (keys.select(*key).distinct()
+           .agg(F.count("*").alias("n"), F.sum(F.xxhash64(*[F.col(k) for k in key]).cast("decimal(38,0)"))
+                .alias("h")).first())
+    return (int(row["n"]), None if row["h"] is None else str(row["h"]))
+
+
+def _meta_path(table: str) -> str:
+    return f"{table.rstrip('/')}_meta/deleted_set"
+
+
+def _stored_fingerprint(spark: SparkSession, table: str):
+    """The fingerprint of the deleted set the table was last made consistent with, if any."""
+    if not _exists(_meta_path(table)):
+        return None
+    try:
+        row = spark.read.parquet(_meta_path(table)).first()
+    except Exception:
+        return None
+    return None if row is None else (int(row["n"]), row["h"])
+
+
+def _store_fingerprint(spark: SparkSession, table: str, fingerprint: tuple) -> None:
+    spark.createDataFrame([fingerprint], "n BIGINT, h STRING").coalesce(1).write.mode("overwrite").parquet(
+        _meta_path(table))
