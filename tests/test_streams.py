@@ -137,3 +137,28 @@ def test_upsert_follows_bans_and_unbans(spark, scratch):
     q.awaitTermination()
     got = {r["product_id"]: r["name"] for r in read_current(spark, f"{scratch}/t").collect()}
     assert got == {str(i): f"v{i}" for i in range(1, 8)}
+
+
+def test_streaming_counter_rate_across_a_restart(spark, scratch):
+    m = metrics.MESSAGES_IN
+    first = [(m, "b1", "t", T0 + dt.timedelta(seconds=s), float(v)) for s, v in [(0, 0), (15, 10), (60, 40)]]
+    spark.createDataFrame(first, METRIC).coalesce(1).write.parquet(f"{scratch}/src/b1")
+
+    def run():
+        stream = spark.readStream.schema(METRIC).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*")
+        start_counter_rate(stream, f"{scratch}/rates", f"{scratch}/ck", ONCE).awaitTermination()
+
+    run()
+    # A late sample for the first window arrives after the stop; the restart must still apply it.
+    late = [(m, "b1", "t", T0 + dt.timedelta(seconds=30), 30.0)]
+    spark.createDataFrame(late, METRIC).coalesce(1).write.parquet(f"{scratch}/src/b2")
+    run()
+    run()
+    got = keyed_table.read_table(spark, f"{scratch}/rates")
+    want = metrics.counter_rate(spark.read.parquet(f"{scratch}/src/*"))
+    cols = ["window_start", "metric", "instance", "topic", "rate"]
+    got_rows = {tuple(r[:4]): r[4] for r in got.select(cols).collect()}
+    want_rows = {tuple(r[:4]): r[4] for r in want.select(cols).collect()}
+    assert set(got_rows) == set(want_rows)
+    assert all(got_rows[k] == pytest.approx(want_rows[k]) for k in want_rows)
+    assert got_rows[(T0, m, "b1", "t")] == pytest.approx(30 / 30)
