@@ -6,10 +6,11 @@ price and stock draws, search queries and broker metrics) into the tables its
 teams use: a moderated catalog, search results, recommendations, request
 statistics and traffic dashboards.
 
-Every job is a function from DataFrames to DataFrames built from Spark's own
+Operators are functions from DataFrames to DataFrames built from Spark's own
 DataFrame, Structured Streaming and MLlib operators, so Catalyst plans and
-distributes the work.  Only ``sources``, ``sinks`` and ``streaming`` touch
-storage.
+distributes the work.  Only ``sources`` (readers, writers and stored
+tables), ``streaming`` (running queries) and the named jobs in ``plans``
+(which save what they publish) touch storage.
 """
 
 __all__ = ["schemas"]
