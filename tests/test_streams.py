@@ -162,3 +162,23 @@ def test_streaming_counter_rate_across_a_restart(spark, scratch):
     assert set(got_rows) == set(want_rows)
     assert all(got_rows[k] == pytest.approx(want_rows[k]) for k in want_rows)
     assert got_rows[(T0, m, "b1", "t")] == pytest.approx(30 / 30)
+
+
+def test_refresh_keeps_two_snapshots_per_run(spark, scratch):
+    from shoplane.streaming.refresh import start_recommendation_refresh
+    src = f"{scratch}/src"
+    # Made-up views for the test, one file per micro-batch.
+    for b in range(4):
+        vals = [json.dumps({"type": "view", "user_id": str(u), "product_id": str(p)})
+                for u in range(1, 6) for p in range(1, 4 + b)]
+        rows = [(None, v.encode(), "client_requests", 0, 100 * b + i, T0 + dt.timedelta(seconds=100 * b + i), 0)
+                for i, v in enumerate(vals)]
+        _write_records(spark, src, f"b{b}", rows)
+    products = spark.createDataFrame([(str(p), f"P{p}", (1.0, "RUB")) for p in range(1, 8)],
+                                     "product_id string, name string, price struct<amount:double,currency:string>")
+    q = start_recommendation_refresh(_stream(spark, src), lambda: products, f"{scratch}/out", f"{scratch}/ck", ONCE)
+    q.awaitTermination()
+    kept = sorted(os.listdir(f"{scratch}/out/snapshots"))
+    assert kept == ["snapshot=2", "snapshot=3"]
+    history = spark.read.parquet(f"{scratch}/out/history")
+    assert history.count() == sum(5 * (3 + b) for b in range(4))
