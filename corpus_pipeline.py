@@ -35,7 +35,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """One document of each group of near-duplicates, and one row of each document."""
     kept = simhash.near_duplicates(docs).filter("kept").select("document").distinct()
     rows = docs.select(F.struct("*").alias("row"), document_key())
-    return rows.join(kept, "document").dropDuplicates(["document"]).select("row.*")
+    # Grouping by the stored side's key reuses the join's partitioning, so texts are shuffled once.
+    joined = rows.join(kept, rows.document == kept.document).drop(rows.document)
+    return joined.groupBy("document").agg(F.first("row").alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
