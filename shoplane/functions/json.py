@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 def decode_json(df: DataFrame, text: Column, schema: StructType, keep: tuple[str, ...] = (),
@@ -18,13 +18,14 @@ def decode_json(df: DataFrame, text: Column, schema: StructType, keep: tuple[str
     Producing the fields through a generator (``inline`` of a one-element
     array) keeps such filters above the single parse.
 
-    Decoding is permissive: unknown keys are ignored, missing keys are null,
-    and text that is not a JSON object yields a row of nulls that is kept.
+    Decoding is permissive about fields: unknown keys are ignored and missing
+    keys are null.  It is strict about the text: anything but exactly one JSON
+    object (trailing text, two objects, single quotes) yields a row of nulls
+    that is kept.  Reading the text as the content of an array shows how many
+    values it holds.
     ``names`` renames fields (JSON key to column name).
     """
-    parsed = F.from_json(text, schema)
-    if names:
-        renamed = StructType([f.__class__(names.get(f.name, f.name), f.dataType, f.nullable)
-                              for f in schema.fields])
-        parsed = parsed.cast(renamed)
-    return df.select(*keep, F.inline(F.array(parsed)))
+    renamed = StructType([StructField((names or {}).get(f.name, f.name), f.dataType) for f in schema.fields])
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    only = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, found[0]).cast(renamed))
+    return df.select(*keep, F.inline(only))

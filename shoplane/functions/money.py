@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any catalog amount with eight decimals of headroom.
-AMOUNT_DECIMAL = "decimal(22,8)"
+# Wide enough for any real price with eight decimals of headroom.
+AMOUNT_DECIMAL = "decimal(27,8)"
 
 
 def scale_amount(amount: Column, factor: Column) -> Column:
@@ -12,7 +12,9 @@ def scale_amount(amount: Column, factor: Column) -> Column:
 
     Doing it in binary floating point makes ties such as 10.05 * 1.10 round
     the wrong way; decimals round them as written.  A null factor leaves the
-    amount unchanged; a null amount stays null.
+    amount unchanged; a null amount stays null.  Amounts too large for the
+    decimal, where cents mean nothing, are multiplied as they are.
     """
-    scaled = F.round(amount.cast(AMOUNT_DECIMAL) * factor.cast("decimal(10,6)"), 2).cast("double")
+    exact = F.round(amount.try_cast(AMOUNT_DECIMAL) * factor.cast("decimal(10,6)"), 2).cast("double")
+    scaled = F.coalesce(exact, amount * factor.cast("double"))
     return F.when(factor.isNull(), amount).otherwise(scaled)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Accepted time text: yyyy-MM-dd, then 'T' or a space, HH:mm:ss, an optional
 # fraction and an optional 'Z' or +HH:MM / -HH:MM offset.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_time(text: Column) -> Column:

@@ -81,7 +81,9 @@ def quarantine(decoded_with_value: DataFrame) -> DataFrame:
     (view), ``bad_timestamp`` (view with a missing or unparseable time).
     Needs the raw ``value`` column next to the decoded fields.
     """
-    is_object = F.json_object_keys(F.col("value").cast("string")).isNotNull()
+    text = F.col("value").cast("string")
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_object = F.coalesce(one_value, F.lit(False)) & F.json_object_keys(text).isNotNull()
     t = F.col("type")
     needs_user = t.isin(VIEW, REC_REQUEST)
     reason = (F.when(~is_object, "not_json")

@@ -52,6 +52,17 @@ def rmse(scored: DataFrame, label: str = "rating", prediction: str = "prediction
                   F.count("*").alias("n"))
 
 
+def can_tune(interactions: DataFrame, seed: int = SEED, train_ratio: float = 0.8) -> bool:
+    """Whether a random hold-out part has pairs whose user and product also
+    occur in the training part; without any, no setting can be scored."""
+    drawn = interactions.select("user_id", "product_id", F.rand(seed).alias("draw")).persist(StorageLevel.MEMORY_AND_DISK)
+    train, held = drawn.where(F.col("draw") < train_ratio), drawn.where(F.col("draw") >= train_ratio)
+    try:
+        return not held.join(train, "user_id", "left_semi").join(train, "product_id", "left_semi").isEmpty()
+    finally:
+        drawn.unpersist()
+
+
 def tune(interactions: DataFrame, grid: dict = GRID, seed: int = SEED, train_ratio: float = 0.8,
          parallelism: int = 4) -> tuple[ALSModel, DataFrame]:
     """Pick the grid setting with the least hold-out RMSE and refit it on all rows.
@@ -185,18 +196,18 @@ def enrich(items: DataFrame, products: DataFrame,
     """Attach current name and price to items, keeping order and dropping unknown products.
 
     ``items`` has the record columns, ``user_id``, ``position``, ``product_id``
-    and ``rating``; ``products`` one row per current product.  A record is
-    named by its position on the topic, so a replayed copy of a record is the
-    same record and its items count once.  Records are gathered back with
-    their items sorted by position; records with no kept item give no row.
+    and ``rating``; ``products`` one row per current product.  A record read twice
+    gives its row twice.  Records are gathered back with their items sorted
+    by position; records with no kept item give no row.
     Items are few per record, so the regrouping is bounded.
     """
     p = products.select("product_id", "name", "price")
-    kept = items.dropDuplicates([*record, "position"]).join(p, "product_id")
-    grouped = (kept.groupBy(*record, "user_id")
-               .agg(F.sort_array(F.collect_list(F.struct("position", "product_id", "rating", "name", "price")))
+    counted = items.groupBy(*record, "user_id", "position", "product_id", "rating").agg(F.count("*").alias("copies"))
+    grouped = (counted.join(p, "product_id").groupBy(*record, "user_id")
+               .agg(F.max("copies").alias("copies"), F.sort_array(F.collect_list(F.struct("position", "product_id", "rating", "name", "price")))
                     .alias("items")))
-    return grouped.select(*record, "user_id", F.transform("items", lambda x: F.struct(
+    repeated = grouped.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    return repeated.select(*record, "user_id", F.transform("items", lambda x: F.struct(
         x["product_id"].alias("product_id"), x["rating"].alias("rating"), x["name"].alias("name"),
         x["price"].alias("price"))).alias("products"))
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.operators import activity, catalog, moderation
 from shoplane.schemas import DENYLIST_TABLE
+from shoplane.sources.paths import path_exists
 from shoplane.sources.tables import read_table, table_path
 from shoplane.sources.topics import read_topic
 
@@ -22,8 +21,7 @@ def records(spark: SparkSession, data_dir: str, topic_table: str, streaming: boo
 def denylist_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored deny list; an absent table reads as an empty list."""
     path = table_path(data_dir, "banned_products")
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], DENYLIST_TABLE)
     return read_table(spark, data_dir, "banned_products", DENYLIST_TABLE)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,15 +54,17 @@ def _tuned(spark: SparkSession, data_dir: str, inter: DataFrame | None = None):
     return recommend.tune(inter)
 
 
-def als_tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out RMSE of each grid setting, the best one marked; the best is refitted on all views."""
-    _, table = _tuned(spark, data_dir)
+def als_tune(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Hold-out RMSE of each grid setting, the best one marked; the best is refitted on all
+    views and saved to ``model_path`` (a new folder of the run if not given)."""
+    model, table = _tuned(spark, data_dir)
+    model.save(model_path or f"{run_dir(spark, 'als_tune')}/model")
     return table
 
 
-def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five best products for every trained user from the tuned model."""
-    model, _ = _tuned(spark, data_dir)
+def recommend_top_k(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Five best products for every trained user, from a saved model or a freshly tuned one."""
+    model = ALSModel.load(model_path) if model_path else _tuned(spark, data_dir)[0]
     return recommend.top_k(model, 5).select("user_id", F.col("rank").cast("int"), "product_id", "rating")
 
 

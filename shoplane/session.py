@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from shoplane.sources.paths import make_folder
+
 # Settings every job relies on: UTC so that event days and windows do not move
 # with the machine's zone, and adaptive execution so that shuffle partition
 # counts, join strategies and skewed partitions are re-planned from runtime
@@ -66,6 +67,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    make_folder(spark, path)
     return path

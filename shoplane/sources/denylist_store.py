@@ -8,35 +8,18 @@ answers the "newest" question from folder names alone.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.schemas import DENYLIST
-
-# Above this many ids the JSON export is written as sorted JSON lines in
-# several files instead of one object, so no single task holds the list.
-EXPORT_SINGLE_OBJECT_MAX = 5_000_000
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local:
-        return os.path.exists(local)
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
+from shoplane.sources.paths import path_exists
 
 def empty_denylist(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], DENYLIST)
 
 
 def latest_snapshot_id(spark: SparkSession, store: str) -> int | None:
-    if not _exists(spark, store):
+    if not path_exists(spark, store):
         return None
     row = spark.read.parquet(store).agg(F.max("snapshot").alias("n")).first()
     return None if row is None or row["n"] is None else int(row["n"])
@@ -62,18 +45,14 @@ def save_denylist(ids: DataFrame, store: str) -> int:
 
 
 def export_denylist_json(ids: DataFrame, path: str) -> None:
-    """Export the list as ``{"banned_ids": [sorted ids]}``.
+    """Export the list as the one object ``{"banned_ids": [sorted ids]}``.
 
-    The list is one object, so it is built in one task; beyond
-    ``EXPORT_SINGLE_OBJECT_MAX`` ids it is written as globally sorted JSON
-    lines ``{"banned_id": ...}`` across several files instead.
+    One object is built in one task, so the list has to fit there; the
+    snapshots themselves have no such limit.
     """
-    clean = ids.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    if clean.limit(EXPORT_SINGLE_OBJECT_MAX + 1).count() <= EXPORT_SINGLE_OBJECT_MAX:
-        (clean.agg(F.sort_array(F.collect_list("product_id")).alias("banned_ids"))
-         .coalesce(1).write.mode("error").json(path))
-    else:
-        clean.select(F.col("product_id").alias("banned_id")).orderBy("banned_id").write.mode("error").json(path)
+    (ids.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+     .agg(F.sort_array(F.collect_list("product_id")).alias("banned_ids"))
+     .coalesce(1).write.mode("error").json(path))
 
 
 def read_denylist_file(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +61,7 @@ def read_denylist_file(spark: SparkSession, path: str) -> DataFrame:
     A missing file is an empty list; repeated ids appear once; the comment is
     ignored.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return empty_denylist(spark)
     from shoplane.schemas import DENYLIST_FILE
     raw = spark.read.schema(DENYLIST_FILE).option("multiLine", True).json(path)

@@ -1,15 +1,13 @@
 """A keyed Parquet table that is updated bucket by bucket.
 
 Rows are spread over ``buckets`` hash buckets of their key (folders
-``_bucket=<n>``).  An upsert rewrites only the buckets it touches, with
-Spark's dynamic partition overwrite, so the cost of a micro-batch grows with
-the batch, not with the table.  Deleted keys stay as tombstones (rows with
+``_bucket=<n>``).  An upsert rewrites the buckets it touches into a new
+version folder; readers take each bucket from its newest complete version, so
+a crash while writing loses nothing.  Deleted keys stay as tombstones (rows with
 ``_deleted`` set, their last values kept): a bucket never becomes empty, and
 a key that is deleted and later restored gets back its newest row.
 
-The merged buckets are first written to a staging folder of the batch and
-then copied over the table, so no Spark job reads and overwrites the same
-files.  A fingerprint of the deleted set last applied is kept next to the
+A fingerprint of the deleted set last applied is kept next to the
 table; while the set is unchanged, an upsert does not look beyond the
 buckets of its own rows.  Merges are idempotent (the newest row per key wins, or the new row
 when there is no ordering), so a batch that is retried after a crash that
@@ -18,12 +16,11 @@ left some buckets already replaced produces the same table.
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplane.sources.paths import child_names, path_exists, remove_folder
+
 DEFAULT_BUCKETS = 64
 BUCKET, DELETED = "_bucket", "_deleted"
 
@@ -32,23 +29,49 @@ def bucket_of(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" in local or os.path.isdir(local)
+def _folder(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/version={version}"
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Completely written versions, oldest first."""
+    found = [int(name.split("=")[1]) for name in child_names(spark, table) if name.startswith("version=")]
+    return sorted(v for v in found if path_exists(spark, f"{_folder(table, v)}/_SUCCESS"))
+
+
+def _newest_folders(spark: SparkSession, table: str) -> dict[str, int]:
+    """The newest version of each bucket folder."""
+    return {name: v for v in _versions(spark, table) for name in child_names(spark, _folder(table, v)) if name.startswith(BUCKET)}
+
+
+def _newest(spark: SparkSession, table: str) -> DataFrame | None:
+    folders = [f"{_folder(table, v)}/{name}" for name, v in _newest_folders(spark, table).items()]
+    return spark.read.option("basePath", table).parquet(*folders).drop("version") if folders else None
+
+
+# Bucket folders that this process wrote, per table: only these are ever removed.
+_written: dict[str, set[tuple[int, str]]] = {}
+
+
+def _drop_superseded(spark: SparkSession, table: str, version: int) -> None:
+    """Remove this process's bucket folders that newer ones replaced before
+    ``version``; a reader of the previous version is never cut off."""
+    mine = _written.setdefault(table, set())
+    before = {name: v for v in _versions(spark, table) if v < version
+              for name in child_names(spark, _folder(table, v)) if name.startswith(BUCKET)}
+    for v, name in [(v, name) for v, name in mine if before.get(name, v) > v]:
+        remove_folder(spark, f"{_folder(table, v)}/{name}")
+        mine.discard((v, name))
+    mine.update((version, name) for name in child_names(spark, _folder(table, version)) if name.startswith(BUCKET))
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame | None:
     """Live rows of the table (tombstones and bucket column removed), or None before the first upsert."""
-    if not _exists(table):
-        return None
-    try:
-        df = spark.read.parquet(table)
-    except Exception:
-        return None
-    return df.where(~F.col(DELETED)).drop(BUCKET, DELETED)
+    stored = _newest(spark, table)
+    return None if stored is None else stored.where(~F.col(DELETED)).drop(BUCKET, DELETED)
 
 
-def upsert(table: str, rows: DataFrame, key: list[str], staging: str, newer: list[str] | None = None,
+def upsert(table: str, rows: DataFrame, key: list[str], newer: list[str] | None = None,
            deleted: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge ``rows`` into ``table`` by ``key``.
 
@@ -65,12 +88,7 @@ def upsert(table: str, rows: DataFrame, key: list[str], staging: str, newer: lis
     fresh = rows.withColumn(DELETED, F.lit(False)).withColumn("_new", F.lit(1))
     fresh = fresh.withColumn(BUCKET, bucket_of(key, buckets))
     touched = fresh.select(BUCKET)
-    current = None
-    if _exists(table):
-        try:
-            current = spark.read.parquet(table)
-        except Exception:
-            current = None
+    current = _newest(spark, table)
     applied = _fingerprint(deleted, key) if deleted is not None else None
     if current is not None and deleted is not None and applied != _stored_fingerprint(spark, table):
         # The deleted set changed since the last upsert: find every bucket it affects.
@@ -97,12 +115,9 @@ def upsert(table: str, rows: DataFrame, key: list[str], staging: str, newer: lis
         best = best.join(flags, key, "left").withColumn(DELETED, F.col("_flag").isNotNull()).drop("_flag")
     else:
         best = best.withColumn(DELETED, F.lit(False))
-    best.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
-    local = staging[len("file:"):] if staging.startswith("file:") else staging
-    if "://" not in local:
-        shutil.rmtree(local, ignore_errors=True)
+    version = max(_versions(spark, table), default=0) + 1
+    best.write.mode("overwrite").partitionBy(BUCKET).parquet(_folder(table, version))
+    _drop_superseded(spark, table, version)
     if applied is not None:
         _store_fingerprint(spark, table, applied)
 
@@ -121,12 +136,9 @@ def _meta_path(table: str) -> str:
 
 def _stored_fingerprint(spark: SparkSession, table: str):
     """The fingerprint of the deleted set the table was last made consistent with, if any."""
-    if not _exists(_meta_path(table)):
-        return None
-    try:
-        row = spark.read.parquet(_meta_path(table)).first()
-    except Exception:
+    if not path_exists(spark, f"{_meta_path(table)}/_SUCCESS"):
         return None
+    row = spark.read.parquet(_meta_path(table)).first()
     return None if row is None else (int(row["n"]), row["h"])
 
 

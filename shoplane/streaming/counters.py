@@ -35,7 +35,7 @@ def start_counter_rate(samples: DataFrame, table: str, checkpoint: str, trigger:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rates = (batch.select(*KEY, metrics.rate_of(F.col("samples")).alias("rate"))
                  .where(F.col("rate").isNotNull()))
-        keyed_table.upsert(table, rates, KEY, f"{table}_staging/batch={batch_id}", buckets=buckets)
+        keyed_table.upsert(table, rates, KEY, buckets=buckets)
 
     writer = (grouped.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

@@ -33,7 +33,7 @@ def start_catalog_upsert(records: DataFrame, load_denylist: Callable[[], DataFra
         fresh = (catalog.latest_versions(decoded.withColumn("_partition", F.col("partition"))
                                          .withColumn("_offset", F.col("offset")),
                                          CURRENT_FIELDS + ["_partition", "_offset"]))
-        keyed_table.upsert(table, fresh, ["product_id"], f"{table}_staging/batch={batch_id}", newer=ORDER,
+        keyed_table.upsert(table, fresh, ["product_id"], newer=ORDER,
                            deleted=moderation.denylist_ids(load_denylist()), buckets=buckets)
 
     writer = records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)

@@ -91,7 +91,7 @@ def test_lookup(spark, sf001, messages):
 
 def test_enrich(spark, sf001, messages):
     current = {r["product_id"]: r["name"] for r in inputs.current_catalog(spark, sf001).collect()}
-    want = set()
+    want = []
     for _, p, o, _, m in messages:
         if m is None:
             continue
@@ -99,11 +99,10 @@ def test_enrich(spark, sf001, messages):
         kept = tuple((_text(it.get("product_id")), current[_text(it.get("product_id"))])
                      for it in (items or []) if _text(it.get("product_id")) in current)
         if kept:
-            want.add((p, o, kept))
+            want.append((p, o, kept))
     rows = recommend.recommendation_enrich(spark, sf001).collect()
     got = [(r["partition"], r["offset"], tuple((x["product_id"], x["name"]) for x in r["products"])) for r in rows]
-    assert len(got) == len(set(got))
-    assert set(got) == want
+    assert sorted(got) == sorted(want)
 
 
 def test_publish(spark, sf001):

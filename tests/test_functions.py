@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplane.functions import normalize_query, parse_time, scale_amount, tokens, valid_int_id
+from shoplane.functions.json import decode_json
 
 
 def test_parse_time(spark):
@@ -48,3 +50,16 @@ def test_tokens_and_normalization(spark):
     assert rows[1]["t"] == []
     df2 = spark.createDataFrame([("  Red   Kettle \t",)], "s string")
     assert df2.select(normalize_query(F.col("s"))).first()[0] == "red kettle"
+
+
+def test_only_one_json_object_decodes(spark):
+    texts = ['{"a": "1"}', '{"a": "1"} junk', '{"a": "1"}{"a": "2"}', "{'a': '1'}", '[{"a": "1"}]', "null", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    out = decode_json(rows, F.col("t"), StructType([StructField("a", StringType())]), keep=("i",))
+    assert [r.a for r in out.orderBy("i").collect()] == ["1"] + [None] * 7
+
+
+def test_huge_amounts_and_trailing_newlines(spark):
+    row = spark.range(1).select(scale_amount(F.lit(1e30), F.lit(1.1)).alias("huge"), scale_amount(F.lit(10.05), F.lit(1.1)).alias("tie"),
+                                parse_time(F.lit("2026-03-02T10:00:00Z\n")).alias("time")).first()
+    assert abs(row.huge / 1.1e30 - 1) < 1e-9 and row.tie == 11.06 and row.time is None

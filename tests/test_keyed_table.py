@@ -19,22 +19,33 @@ def _table(spark, path):
 
 def test_newer_rows_win_and_deletes_follow_the_current_set(spark, scratch):
     t = f"{scratch}/t"
-    keyed_table.upsert(t, _rows(spark, [("a", "a1", 1), ("b", "b1", 1), ("c", "c1", 1)]), ["k"], f"{scratch}/s1",
+    keyed_table.upsert(t, _rows(spark, [("a", "a1", 1), ("b", "b1", 1), ("c", "c1", 1)]), ["k"],
                        newer=["t"], deleted=_ids(spark, ["c"]), buckets=3)
     assert _table(spark, t) == {"a": ("a1", 1), "b": ("b1", 1)}
     # An older row never replaces a newer one; the deleted set is unchanged.
-    keyed_table.upsert(t, _rows(spark, [("a", "old", 0), ("b", "b2", 2)]), ["k"], f"{scratch}/s2",
+    keyed_table.upsert(t, _rows(spark, [("a", "old", 0), ("b", "b2", 2)]), ["k"],
                        newer=["t"], deleted=_ids(spark, ["c"]), buckets=3)
     assert _table(spark, t) == {"a": ("a1", 1), "b": ("b2", 2)}
     # The set changes with no new rows: c comes back whole, a goes.
-    keyed_table.upsert(t, _rows(spark, []), ["k"], f"{scratch}/s3", newer=["t"], deleted=_ids(spark, ["a"]),
+    keyed_table.upsert(t, _rows(spark, []), ["k"], newer=["t"], deleted=_ids(spark, ["a"]),
                        buckets=3)
     assert _table(spark, t) == {"b": ("b2", 2), "c": ("c1", 1)}
 
 
 def test_without_order_new_rows_replace_stored_ones(spark, scratch):
     t = f"{scratch}/t"
-    keyed_table.upsert(t, _rows(spark, [("a", "a1", 5), ("b", "b1", 5)]), ["k"], f"{scratch}/s1", buckets=2)
-    keyed_table.upsert(t, _rows(spark, [("a", "a2", 1)]), ["k"], f"{scratch}/s2", buckets=2)
+    keyed_table.upsert(t, _rows(spark, [("a", "a1", 5), ("b", "b1", 5)]), ["k"], buckets=2)
+    keyed_table.upsert(t, _rows(spark, [("a", "a2", 1)]), ["k"], buckets=2)
     assert _table(spark, t) == {"a": ("a2", 1), "b": ("b1", 5)}
     assert keyed_table.read_table(spark, f"{scratch}/absent") is None
+
+
+def test_unfinished_version_changes_nothing(spark, scratch):
+    t = f"{scratch}/t"
+    keyed_table.upsert(t, _rows(spark, [("a", "a1", 1)]), ["k"], buckets=2)
+    # A writer that stopped half-way leaves a version without its success marker.
+    spark.read.parquet(f"{t}/version=1").filter("false").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{t}/version=2")
+    assert _table(spark, t) == {"a": ("a1", 1)}
+    keyed_table.upsert(t, _rows(spark, [("b", "b1", 1)]), ["k"], buckets=2)
+    assert _table(spark, t) == {"a": ("a1", 1), "b": ("b1", 1)}

@@ -130,5 +130,5 @@ def test_payload_and_enrich_keep_order(spark):
                                      "product_id string, name string, price struct<amount:double,currency:string>")
     doubled = items.unionByName(items)
     rows = recommend.enrich(doubled, products).collect()
-    assert len(rows) == 1
+    assert len(rows) == 2 and rows[0] == rows[1]  # a record read twice gives its row twice
     assert [p["product_id"] for p in rows[0]["products"]] == ["1", "2"]
