@@ -128,15 +128,15 @@ def daily_product_views(inter: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("views"), F.countDistinct("user_id").alias("viewers")))
 
 
-def approx_viewers(inter: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct viewers per product (HyperLogLog++, relative error ``rsd``).
+def approx_viewers(inter: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct viewers per product, by mergeable HyperLogLog sketches.
 
-    Small counts are exact in HyperLogLog++'s sparse range, and a sketch is a
-    fixed-size, mergeable buffer, so a product viewed by millions costs no
-    more memory than one viewed by ten.
+    A sketch grows with its product's viewers up to 2 to the power of
+    ``log_size`` registers (14: a relative error under one percent), so the
+    many products with few viewers stay small.
     """
-    return (inter.groupBy("product_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_est")))
+    sketch = F.hll_sketch_agg("user_id", log_size)
+    return inter.groupBy("product_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("viewers_est"))
 
 
 # A view arriving later than this after its event time counts as late.

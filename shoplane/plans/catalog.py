@@ -99,7 +99,7 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from ``previous_in_order`` over (product, hour) groups, so a product
     re-sent millions of times never sorts in one task.
     """
-    d = (inputs.decoded_products(spark, data_dir)
+    d = (inputs.decoded_products(spark, data_dir, ("product_id", "price"))
          .select("topic", "partition", "offset", "timestamp", "product_id", F.col("price.amount").alias("amount"))
          .where(F.col("product_id").isNotNull() & F.col("amount").isNotNull())
          .dropDuplicates(["topic", "partition", "offset"])
@@ -123,7 +123,7 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     Replayed records count once; null when the newest version has no
     ``updated_at``.
     """
-    d = (inputs.decoded_products(spark, data_dir).where(F.col("product_id").isNotNull())
+    d = (inputs.decoded_products(spark, data_dir, ("product_id", "updated_at")).where(F.col("product_id").isNotNull())
          .select("topic", "partition", "offset", "timestamp", "product_id", "updated_at")
          .dropDuplicates(["topic", "partition", "offset"]))
     arrival = F.struct("timestamp", "partition", "offset")

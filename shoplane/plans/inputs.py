@@ -30,13 +30,14 @@ def denylist(spark: SparkSession, data_dir: str) -> DataFrame:
     return moderation.denylist_ids(denylist_table(spark, data_dir))
 
 
-def decoded_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.decode_products(records(spark, data_dir, "product_records"))
+def decoded_products(spark: SparkSession, data_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """The product feed, with all product fields or only ``fields`` parsed."""
+    return catalog.decode_products(records(spark, data_dir, "product_records"), fields)
 
 
 def latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest feed version of each product id (catalog_latest)."""
-    return catalog.latest_versions(decoded_products(spark, data_dir), CURRENT_FIELDS)
+    return catalog.latest_versions(decoded_products(spark, data_dir, ("product_id", *CURRENT_FIELDS)), CURRENT_FIELDS)
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from shoplane.schemas import TOPIC_RECORD
 from shoplane.sources.tables import spread
 
+# More records than one task can write in a millisecond.
+OFFSETS_PER_MILLISECOND = 1 << 20
+
 
 def stream_path(path: str) -> str:
     """A path a file stream source accepts.
@@ -67,11 +70,19 @@ def write_topic(records: DataFrame, target: str, fmt: str = "parquet", options:
 
     For Kafka every write needs the acknowledgement of all in-sync replicas
     (``acks=all``); a failed write fails the Spark job.  File sinks commit per
-    job, so a failure leaves no partial output.
+    job, so a failure leaves no partial output.  A folder's records get the
+    positions a broker would give them: the folder's name as topic, the time of
+    the write, and offsets that grow from one write to the next.
     """
     options = dict(options or {})
     if fmt == "kafka":
         (records.select("key", "value").write.format("kafka").option("topic", target)
          .option("kafka.acks", "all").options(**options).save())
         return
-    records.write.mode("append").format(fmt).options(**options).save(target)
+    # The upper bits of an offset are the write's time, the lower ones count the rows of a task.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = records.select(
+        "key", "value", F.lit(target.rstrip("/").rsplit("/", 1)[-1]).alias("topic"), F.spark_partition_id().alias("partition"),
+        (F.unix_millis(F.current_timestamp()) * OFFSETS_PER_MILLISECOND + row).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    placed.write.mode("append").format(fmt).options(**options).save(target)

@@ -13,7 +13,7 @@ from shoplane.streaming.common import with_trigger, write_batch
 
 
 def start_moderation(records: DataFrame, load_denylist: Callable[[], DataFrame], out: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, forward: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Moderate every product record as it arrives, against the deny list of that moment.
 
     ``load_denylist`` is called once per micro-batch, so a ban saved between
@@ -22,6 +22,10 @@ def start_moderation(records: DataFrame, load_denylist: Callable[[], DataFrame],
     - ``out/results/batch_id=n``: topic, partition, offset, product_id, name, accepted;
     - ``out/filtered/batch_id=n``: accepted records, keyed by product_id, value unchanged;
     - ``out/audit/batch_id=n``: id and name of rejected records.
+
+    ``forward`` also gets the accepted records of each batch, for instance to
+    send them on with ``write_topic``; a batch that is replayed after a failure
+    is forwarded again.
     """
     def moderate_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = catalog.decode_products(batch, ("product_id", "name"),
@@ -30,9 +34,11 @@ def start_moderation(records: DataFrame, load_denylist: Callable[[], DataFrame],
         try:
             write_batch(flagged.select("topic", "partition", "offset", "product_id", "name", "accepted"),
                         f"{out}/results", batch_id)
-            write_batch(flagged.where("accepted").select(
-                F.col("product_id").cast("binary").alias("key"), "value", "topic", "partition", "offset",
-                "timestamp"), f"{out}/filtered", batch_id)
+            accepted = flagged.where("accepted").select(
+                F.col("product_id").cast("binary").alias("key"), "value", "topic", "partition", "offset", "timestamp")
+            write_batch(accepted, f"{out}/filtered", batch_id)
+            if forward:
+                forward(accepted)
             write_batch(flagged.where(~F.col("accepted")).select("topic", "partition", "offset", "product_id",
                                                                   "name"), f"{out}/audit", batch_id)
         finally:

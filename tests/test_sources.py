@@ -26,6 +26,17 @@ def test_publish_then_decode_gives_back_every_catalog_row(spark, sf001, scratch)
     assert spark_rows(back.drop("key")) == spark_rows(products)
 
 
+def test_newest_published_version_wins(spark, scratch):
+    target = f"{scratch}/products"
+    for name in ("old", "new"):
+        products = spark.createDataFrame([(str(i), name) for i in range(20)], "product_id string, name string")
+        write_topic(keyed_records(products, "product_id"), target)
+    records = read_topic(spark, target)
+    assert records.select("topic", "partition", "offset").distinct().count() == 40
+    latest = catalog.latest_versions(catalog.decode_products(records, ("product_id", "name")), ["name"])
+    assert [r["name"] for r in latest.collect()] == ["new"] * 20
+
+
 def test_catalog_json_file(spark, sf0001, scratch):
     products = read_catalog(spark, table_path(sf0001, "catalog"))
     rows = [json.loads(r[0]) for r in products.select(F.to_json(F.struct("*"), {

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplane.operators import activity, catalog, metrics, moderation
 from shoplane.schemas import DENYLIST, METRIC, TOPIC_RECORD
 from shoplane.sources.denylist_store import read_denylist, save_denylist
-from shoplane.sources.topics import read_topic
+from shoplane.sources.topics import read_topic, write_topic
 from shoplane.streaming.archive import start_product_archive, start_view_history
 from shoplane.sources import keyed_table
 from shoplane.streaming.counters import start_counter_rate
@@ -46,8 +46,10 @@ def test_moderation_rereads_the_list_each_batch(spark, scratch):
     q.awaitTermination()
     save_denylist(spark.createDataFrame([("a",), ("b",)], DENYLIST), store)
     _write_records(spark, src, "b2", [_product("a", "A", 4, 4), _product("b", "B", 5, 5), _product("c", "C", 6, 6)])
-    q = start_moderation(_stream(spark, src), lambda: read_denylist(spark, store), out, f"{scratch}/ck", ONCE)
+    q = start_moderation(_stream(spark, src), lambda: read_denylist(spark, store), out, f"{scratch}/ck", ONCE,
+                         forward=lambda accepted: write_topic(accepted, f"{scratch}/filtered_products"))
     q.awaitTermination()
+    assert [bytes(r["key"]) for r in read_topic(spark, f"{scratch}/filtered_products").collect()] == [b"c"]
     res = spark.read.parquet(f"{out}/results")
     accepted = sorted((r["offset"], r["product_id"]) for r in res.where("accepted").collect())
     assert accepted == [(2, "b"), (3, "c"), (6, "c")]
