@@ -99,6 +99,35 @@ def apply_adjustments(products: DataFrame, adjustments: DataFrame, fill_missing_
             .drop("price_factor", "new_available"))
 
 
+# What a re-send of a product leaves unchanged; price and stock are new each time.
+CONTENT_FIELDS = ("name", "description", "category", "brand", "sku", "tags", "images", "specifications",
+                  "created_at", "updated_at", "index", "store_id")
+
+
+def drift(listed: DataFrame, published: DataFrame, fields: tuple[str, ...] = CONTENT_FIELDS) -> DataFrame:
+    """Compare the product file with the newest published versions (one row per product).
+
+    ``status`` is ``not_published``, ``not_listed``, ``changed`` or ``same``;
+    ``changed_fields`` names the fields whose published value no listed row of
+    the product has.  Maps compare whatever the order of their keys.
+    """
+    def content(products: DataFrame, side: str) -> DataFrame:
+        values = [F.array_sort(F.map_entries(f)).alias(f) if f == "specifications" else F.col(f) for f in fields]
+        return products.where(F.col("product_id").isNotNull()).select("product_id", F.struct(*values).alias(side))
+
+    # Repeated listings shrink to one row before the join.
+    both = content(listed, "listed").distinct().join(content(published, "published"), "product_id", "full")
+    held = [F.max(F.col(f"listed.{f}").eqNullSafe(F.col(f"published.{f}"))).alias(f) for f in fields]
+    per_product = both.groupBy("product_id").agg(
+        F.max(F.col("listed").isNotNull()).alias("_listed"), F.max(F.col("published").isNotNull()).alias("_published"), *held)
+    changed = F.array_compact(F.array(*[F.when(~F.col(f), F.lit(f)) for f in sorted(fields)]))
+    in_both = F.col("_listed") & F.col("_published")
+    status = (F.when(~F.col("_published"), "not_published").when(~F.col("_listed"), "not_listed")
+              .when(F.size(changed) > 0, "changed").otherwise("same"))
+    return per_product.select("product_id", status.alias("status"),
+                              F.when(in_both, changed).otherwise(F.array().cast("array<string>")).alias("changed_fields"))
+
+
 def display_line(products: DataFrame) -> DataFrame:
     """``name - amount currency`` with the amount written with two decimals.
 

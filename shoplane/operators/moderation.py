@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.operators.joins import broadcast_if_small
-from shoplane.operators.ordering import previous_in_order, running_sum
+from shoplane.operators.ordering import in_force, previous_in_order, running_sum
 
 BAN, UNBAN, LIST = "ban", "unban", "list_banned"
 
@@ -43,6 +43,19 @@ def flag_banned(products: DataFrame, denylist: DataFrame, key: str = "product_id
     return joined.withColumn("accepted", F.col("_banned").isNull()).drop("_banned_id", "_banned")
 
 
+def flag_banned_at_arrival(records: DataFrame, denylist: DataFrame, commands: DataFrame) -> DataFrame:
+    """Adds ``accepted``: false exactly when the id was on the list at the record's ``timestamp``.
+
+    The list starts as ``denylist``; each ``ban`` or ``unban`` counts from its
+    ``issued_at`` on.  The result does not depend on the order of the rows.
+    """
+    at_first = denylist_ids(denylist).select(
+        "product_id", F.lit("0001-01-01").cast("timestamp").alias("at"), F.lit(0).cast("long").alias("command_id"), F.lit(BAN).alias("command"))
+    edits = commands.where(F.col("command").isin(BAN, UNBAN)).select("product_id", F.col("issued_at").alias("at"), "command_id", "command")
+    judged = in_force(records.withColumn("at", F.col("timestamp")), at_first.unionByName(edits), "product_id")
+    return (judged.withColumn("accepted", F.coalesce(F.col("since.command") != BAN, F.lit(True))).drop("at", "since"))
+
+
 def ban(denylist: DataFrame, ids: DataFrame) -> DataFrame:
     """The list with ``ids`` added; idempotent; existence is not checked."""
     return denylist_ids(denylist).unionByName(denylist_ids(ids)).distinct()

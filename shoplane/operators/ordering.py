@@ -1,6 +1,6 @@
 """Order-dependent computations that never sort a whole key or the whole table in one task.
 
-Both helpers split the order into buckets (a day, an hour) that follow it:
+The helpers split the order into buckets (a day, an hour) that follow it:
 the per-row work happens inside (key, bucket) groups, and only one summary row
 per group crosses bucket boundaries.  A key holding a third of all rows is
 then spread over as many tasks as it has buckets.
@@ -42,3 +42,35 @@ def running_sum(df: DataFrame, value: str, order: list[str], bucket: str) -> Dat
             .join(F.broadcast(offsets), bucket)
             .withColumn(f"{value}_running", F.col("_within") + F.col("_offset"))
             .drop("_within", "_offset"))
+
+
+def numbered(df: DataFrame, key: str, order: list[str], bucket: str, out: str) -> DataFrame:
+    """Adds ``out``: the row's number among those with the same ``key`` in ``order``, from 1."""
+    inside = F.row_number().over(Window.partitionBy(key, bucket).orderBy(*order))
+    before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(key, bucket).agg(F.count("*").alias("_rows"))
+               .select(key, bucket, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    return (df.withColumn("_inside", inside).join(offsets, [key, bucket])
+            .withColumn(out, F.col("_inside") + F.col("_offset")).drop("_inside", "_offset"))
+
+
+def in_force(events: DataFrame, starts: DataFrame, key: str) -> DataFrame:
+    """Adds ``since`` to ``events``: the latest of ``starts`` with the same ``key`` at or before the event.
+
+    Both sides have ``key`` and the time ``at``.  ``since`` is a struct of the
+    start's ``at`` and its other columns, which decide between starts at the
+    same time (the greatest wins); it is null for events before the first start
+    and for those without a key or time.
+    """
+    start = F.struct("at", *[c for c in starts.columns if c not in (key, "at")]).alias("start")
+    both = (events.select(key, "at", F.struct("*").alias("event"))
+            .unionByName(starts.where(F.col(key).isNotNull() & F.col("at").isNotNull()).select(key, "at", start), allowMissingColumns=True)
+            .withColumn("day", F.floor(F.unix_seconds("at") / 86400)))
+    # A range frame includes starts at the event's own time.
+    so_far = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (both.groupBy(key, "day").agg(F.max("start").alias("newest"))
+            .select(key, "day", F.max("newest").over(earlier).alias("carried")))
+    return (both.withColumn("today", F.max("start").over(so_far)).where(F.col("event").isNotNull())
+            .join(days, [key, "day"], "left")
+            .select("event.*", F.coalesce("today", "carried").alias("since")))

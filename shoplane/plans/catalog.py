@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.operators import catalog, moderation
+from shoplane.operators import catalog, moderation, outcomes
 from shoplane.operators.ordering import previous_in_order
 from shoplane.plans import inputs
 from shoplane.schemas import CATALOG, PRICE_ADJUSTMENTS
@@ -114,6 +114,23 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(F.col("prev") != F.col("amount"), 1)).alias("changes")))
 
 
+def views_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of unchanged published price of a product, with the views it drew."""
+    prices = (inputs.decoded_products(spark, data_dir, ("product_id", "price"))
+              .select("topic", "partition", "offset", "timestamp", "product_id", F.col("price.amount").alias("amount"))
+              .where(F.col("product_id").isNotNull() & F.col("amount").isNotNull())
+              .dropDuplicates(["topic", "partition", "offset"]))
+    path = f"{run_dir(spark, 'price_stretches')}/stretches"
+    outcomes.price_stretches(prices).write.parquet(path)
+    return outcomes.views_per_stretch(spark.read.parquet(path), inputs.timed_views(spark, data_dir))
+
+
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products never published, no longer listed, or published with other content than the product file's."""
+    feed = inputs.decoded_products(spark, data_dir, ("product_id", *catalog.CONTENT_FIELDS))
+    return catalog.drift(catalog_scan(spark, data_dir), catalog.latest_versions(feed, list(catalog.CONTENT_FIELDS)))
+
+
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: distinct feed versions, and how stale its newest version was when it arrived.
 

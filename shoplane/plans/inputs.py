@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplane.operators import activity, catalog, moderation
 from shoplane.schemas import DENYLIST_TABLE
+from shoplane.session import run_dir
 from shoplane.sources.paths import path_exists
 from shoplane.sources.tables import read_table, table_path
 from shoplane.sources.topics import read_topic
@@ -51,3 +53,12 @@ def decoded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interactions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return activity.interactions(decoded_requests(spark, data_dir), keep)
+
+
+def timed_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid views with their event time ``at``, replayed records once; written so that the log is decoded once."""
+    position = ("topic", "partition", "offset")
+    path = f"{run_dir(spark, 'timed_views')}/views"
+    (interactions(spark, data_dir, keep=(*position, "event_time")).where(F.col("event_time").isNotNull())
+     .dropDuplicates(position).select("user_id", "product_id", F.col("event_time").alias("at")).write.parquet(path))
+    return spark.read.parquet(path)

@@ -9,10 +9,11 @@ from shoplane.operators import activity, catalog, moderation
 from shoplane.operators.joins import broadcast_if_small
 from shoplane.operators.recommend import decode_messages
 from shoplane.plans import inputs
-from shoplane.schemas import BAN_COMMANDS
+from shoplane.schemas import BAN_COMMANDS, CATALOG
 from shoplane.session import run_dir
 from shoplane.sources import denylist_store
 from shoplane.sources.tables import read_table
+from shoplane.sources.topics import keyed_records, write_topic
 
 
 def _decoded_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +103,19 @@ def banned_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return (banned.join(v, "product_id", "left").join(slots, "product_id", "left")
             .select("product_id", F.coalesce("views", F.lit(0)).cast("bigint").alias("views"),
                     F.coalesce("rec_slots", F.lit(0)).cast("bigint").alias("rec_slots")))
+
+
+def moderation_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every feed record by the deny list in force when it arrived.
+
+    Accepted records go to a filtered topic with all their fields, and the id
+    and name of rejected ones to an audit table.
+    """
+    base = run_dir(spark, "moderation_replay")
+    commands = read_table(spark, data_dir, "ban_commands", BAN_COMMANDS)
+    (moderation.flag_banned_at_arrival(inputs.decoded_products(spark, data_dir), inputs.denylist_table(spark, data_dir), commands)
+     .write.parquet(f"{base}/judged"))
+    judged = spark.read.parquet(f"{base}/judged")
+    write_topic(keyed_records(judged.where("accepted"), "product_id", CATALOG.fieldNames()), f"{base}/filtered_products")
+    judged.where("NOT accepted").select("product_id", "name").write.parquet(f"{base}/rejected_products")
+    return judged.select("partition", "offset", "product_id", "name", "accepted")

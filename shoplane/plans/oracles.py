@@ -408,6 +408,61 @@ FEED_FRESHNESS_SQL = (
     "(epoch_us(arrived_at) - epoch_us(updated_at)) / 1e6 AS stale_seconds FROM n"
 )
 
+# Views with an event time, replayed records once.
+_TIMED_VIEWS = (
+    f"{REQUESTS_DECODED}, timed AS (SELECT DISTINCT ON (topic, \"partition\", \"offset\") "
+    f"{_valid_id('user_id')} AS uid, {_valid_id('product_id')} AS pid, event_time AS t FROM requests WHERE type = 'view'), "
+    "views AS (SELECT * FROM timed WHERE uid IS NOT NULL AND pid IS NOT NULL AND t IS NOT NULL)"
+)
+
+VIEWS_BY_PRICE_SQL = (
+    f"WITH {PRODUCT_RECORDS_DECODED}, {_TIMED_VIEWS}, "
+    "d AS (SELECT DISTINCT topic, \"partition\" AS p, \"offset\" AS o, \"timestamp\" AS ts, product_id, amount FROM products "
+    "WHERE product_id IS NOT NULL AND amount IS NOT NULL), "
+    "l AS (SELECT *, lag(amount) OVER (PARTITION BY product_id ORDER BY ts, p, o) AS prev FROM d), "
+    "s AS (SELECT *, row_number() OVER w AS stretch, lead(ts) OVER w AS valid_to FROM l "
+    "WHERE prev IS NULL OR prev <> amount WINDOW w AS (PARTITION BY product_id ORDER BY ts, p, o)) "
+    "SELECT s.product_id, stretch, any_value(amount) AS amount, any_value(ts) AS valid_from, any_value(valid_to) AS valid_to, "
+    "count(v.t) AS views FROM s LEFT JOIN views v ON v.pid::VARCHAR = s.product_id AND v.t >= s.ts "
+    "AND (s.valid_to IS NULL OR v.t < s.valid_to) GROUP BY s.product_id, stretch"
+)
+
+RECOMMENDATION_OUTCOMES_SQL = (
+    f"WITH {_records('recommendation_records', 'm')}, {_TIMED_VIEWS}, "
+    f"one AS (SELECT DISTINCT ON (topic, \"partition\", \"offset\") *, {_text('$.user_id')} AS user_text FROM mrec WHERE is_obj), "
+    f"msg AS (SELECT *, {_valid_id('user_text')} AS u FROM one), "
+    "span AS (SELECT *, lead(\"timestamp\") OVER (PARTITION BY u ORDER BY \"timestamp\", \"partition\", \"offset\") AS until "
+    "FROM msg WHERE u IS NOT NULL), "
+    "lists AS (SELECT *, CASE WHEN json_type(v, '$.products') = 'ARRAY' THEN json_extract(v, '$.products[*]') "
+    "ELSE json_extract(v, '$.recommendations[*]') END AS list FROM span), "
+    "items AS (SELECT u, \"timestamp\" AS ts, until, unnest(list) AS item, generate_subscripts(list, 1) AS position FROM lists), "
+    "ids AS (SELECT *, json_extract_string(item, '$.product_id') AS id_text FROM items), "
+    f"i AS (SELECT *, {_valid_id('id_text')} AS pid FROM ids) "
+    "SELECT CAST(ts AS DATE) AS day, position::INTEGER AS position, count(*) AS items, "
+    "count(*) FILTER (EXISTS (SELECT 1 FROM views v WHERE v.uid = i.u AND v.pid = i.pid AND v.t >= i.ts "
+    "AND (i.until IS NULL OR v.t < i.until))) AS viewed, "
+    "count(*) FILTER (EXISTS (SELECT 1 FROM views v WHERE v.uid = i.u AND v.pid = i.pid AND v.t < i.ts)) AS known "
+    "FROM i GROUP BY 1, 2"
+)
+
+SEARCH_CONVERSION_SQL = (
+    f"WITH {_TIMED_VIEWS}, hits AS ({SEARCH_TOP_K_SQL}), "
+    f"q AS (SELECT query_id, user_id, asked_at, {_valid_id('user_id')} AS u FROM search_queries WHERE user_id IS NOT NULL), "
+    "nxt AS (SELECT a.query_id, min(b.asked_at) AS until FROM q a JOIN q b ON a.u = b.u AND b.asked_at > a.asked_at GROUP BY 1), "
+    "hv AS (SELECT DISTINCT h.query_id, h.rank FROM hits h JOIN q USING (query_id) LEFT JOIN nxt USING (query_id) "
+    "JOIN views v ON v.uid = q.u AND v.pid::VARCHAR = h.product_id AND v.t >= q.asked_at AND (until IS NULL OR v.t < until)) "
+    "SELECT query_id, user_id, (SELECT count(*) FROM hits h WHERE h.query_id = q.query_id) AS hits, "
+    "(SELECT count(*) FROM hv WHERE hv.query_id = q.query_id) AS viewed, "
+    "(SELECT min(rank) FROM hv WHERE hv.query_id = q.query_id) AS first_rank FROM q"
+)
+
+MODERATION_REPLAY_SQL = (
+    f"WITH {PRODUCT_RECORDS_DECODED}, {DENYLIST}, j AS (SELECT p.*, (SELECT arg_max(command, (issued_at, command_id)) "
+    "FROM ban_commands c WHERE c.product_id = p.product_id AND c.command IN ('ban', 'unban') AND c.issued_at <= p.\"timestamp\") AS last, "
+    "EXISTS (SELECT 1 FROM deny d WHERE d.product_id = p.product_id) AS listed FROM products p) "
+    "SELECT \"partition\", \"offset\", product_id, name, CASE WHEN last IS NULL THEN NOT listed ELSE last = 'unban' END AS accepted FROM j"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "catalog_scan": CATALOG_SCAN_SQL,
     "denylist_scan": DENYLIST_SCAN_SQL,
@@ -450,4 +505,8 @@ ORACLE_SQL: dict[str, str] = {
     "search_zero_result_terms": SEARCH_ZERO_RESULT_TERMS_SQL,
     "event_lateness": EVENT_LATENESS_SQL,
     "feed_freshness": FEED_FRESHNESS_SQL,
+    "views_by_price": VIEWS_BY_PRICE_SQL,
+    "recommendation_outcomes": RECOMMENDATION_OUTCOMES_SQL,
+    "search_conversion": SEARCH_CONVERSION_SQL,
+    "moderation_replay": MODERATION_REPLAY_SQL,
 }

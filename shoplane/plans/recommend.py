@@ -6,7 +6,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.operators import activity, recommend
+from shoplane.operators import activity, outcomes, recommend
 from shoplane.plans import inputs
 from shoplane.plans.activity import append_to_log
 from shoplane.session import run_dir
@@ -141,3 +141,9 @@ def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     _publish_lists(spark, saved, "recommendation_refresh_publish")
     return saved.select("user_id", "rank", "product_id", F.col("rating").cast("float").alias("rating"), "name",
                         F.col("price.amount").alias("amount"), F.col("price.currency").alias("currency"))
+
+
+def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and list position: products recommended, then viewed by the user, and already known to them."""
+    messages = recommend.decode_messages(inputs.records(spark, data_dir, "recommendation_records"))
+    return outcomes.recommendation_outcomes(messages, inputs.timed_views(spark, data_dir))

@@ -69,3 +69,22 @@ def test_reprice_and_restock(spark):
             for r in catalog.apply_adjustments(products, adj).orderBy("product_id", "old_amount").collect()]
     assert rows == [("1", 11.06, (5, 1)), ("1", 22.0, (5, 1)), ("2", 3.0, (9, None)), ("3", None, (4, 1)),
                     ("4", 7.0, (2, 2))]
+
+
+def test_drift_between_product_file_and_feed(spark):
+    fields = ("name", "tags", "specifications")
+    schema = "product_id string, name string, tags array<string>, specifications map<string,string>"
+    listed = spark.createDataFrame([
+        ("1", "Mug", ["a", "b"], {"x": "1", "y": "2"}), ("1", "Mug", ["a", "b"], {"x": "1", "y": "2"}),
+        ("2", "Lamp", ["a"], None), ("2", "Desk lamp", [], None),
+        ("3", None, None, None), ("4", "", [], {}), (None, "no id", None, None),
+    ], schema)
+    published = spark.createDataFrame([
+        ("1", "Mug", ["a", "b"], {"y": "2", "x": "1"}), ("2", "Desk lamp", ["b"], {"x": "1"}),
+        ("4", None, None, None), ("5", "New", None, None),
+    ], schema)
+    got = {r["product_id"]: (r["status"], r["changed_fields"]) for r in catalog.drift(listed, published, fields).collect()}
+    assert got == {
+        "1": ("same", []), "2": ("changed", ["specifications", "tags"]), "3": ("not_published", []),
+        "4": ("changed", ["name", "specifications", "tags"]), "5": ("not_listed", []),
+    }

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
-from shoplane.operators.ordering import previous_in_order, running_sum
+from shoplane.operators.ordering import in_force, numbered, previous_in_order, running_sum
 
 
 def _rows(seed=5, n=400):
@@ -38,3 +39,29 @@ def test_running_sum_matches_sequential(spark):
         total += v
         want[seq] = total
     assert got == want
+
+
+def test_numbered_matches_sequential(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "k string, bucket int, seq int, v int")
+    got = {r["seq"]: r["n"] for r in numbered(df, "k", ["bucket", "seq"], "bucket", "n").collect()}
+    want, seen = {}, {}
+    for k, _, seq, _ in sorted(rows, key=lambda r: (r[1], r[2])):
+        want[seq] = seen[k] = seen.get(k, 0) + 1
+    assert got == want
+
+
+def test_in_force_matches_a_search_of_all_starts(spark):
+    rnd = random.Random(3)
+    day0 = dt.datetime(2026, 3, 1)
+
+    def moment():
+        return day0 + dt.timedelta(hours=rnd.randint(0, 120))
+
+    starts = [(rnd.choice("aab"), moment(), i) for i in range(40)] + [(None, day0, 98), ("a", None, 99)]
+    events = [(rnd.choice("aabc"), moment(), i) for i in range(300)] + [(None, day0, 300), ("a", None, 301)]
+    got = in_force(spark.createDataFrame(events, "k string, at timestamp, event int"),
+                   spark.createDataFrame(starts, "k string, at timestamp, start int"), "k").collect()
+    want = {e: max(((a, s) for k2, a, s in starts if k2 == k and k and a and at and a <= at), default=None) for k, at, e in events}
+    assert {r["event"]: r["since"] and tuple(r["since"]) for r in got} == want
+    assert len(got) == len(events)
