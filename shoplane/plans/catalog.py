@@ -115,14 +115,18 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def views_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of unchanged published price of a product, with the views it drew."""
+    """Each stretch of unchanged published price of a product, with the views it drew.
+
+    Prices and stretches are written once, so that no later step decodes the feed again.
+    """
+    base = run_dir(spark, "views_by_price")
     prices = (inputs.decoded_products(spark, data_dir, ("product_id", "price"))
               .select("topic", "partition", "offset", "timestamp", "product_id", F.col("price.amount").alias("amount"))
               .where(F.col("product_id").isNotNull() & F.col("amount").isNotNull())
               .dropDuplicates(["topic", "partition", "offset"]))
-    path = f"{run_dir(spark, 'price_stretches')}/stretches"
-    outcomes.price_stretches(prices).write.parquet(path)
-    return outcomes.views_per_stretch(spark.read.parquet(path), inputs.timed_views(spark, data_dir))
+    prices.write.parquet(f"{base}/prices")
+    outcomes.price_stretches(spark.read.parquet(f"{base}/prices")).write.parquet(f"{base}/stretches")
+    return outcomes.views_per_stretch(spark.read.parquet(f"{base}/stretches"), inputs.timed_views(spark, data_dir))
 
 
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
