@@ -22,8 +22,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    cleaned = lines.without_shared_lines(docs)
+    """Documents without the lines that ten or more of them share; ``n_chars`` follows the text.
+
+    The first occurrence of a line stays, so that a text with many copies keeps one whole copy.
+    """
+    cleaned = lines.without_shared_lines(docs, keep_first=True)
     changed = F.col("n_dropped") > 0
     row = F.col("row").withField("text", F.when(changed, F.col("kept_text")).otherwise(F.col("row.text")))
     if "n_chars" in docs.columns:

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shoplane.llm import language, licenses, lines, mixing, packing, quality, sharding, simhash, url_filters, winnowing
 from shoplane.llm.common import stored
 
@@ -66,6 +67,14 @@ def test_near_duplicate_groups_as_compared_pair_by_pair(docs, monkeypatch, crowd
         assert r.component_id == min((x for x in ids if x is not None), default=None)
 
 
+def test_a_text_with_many_copies_survives_the_pipeline_once(spark):
+    """Made-up texts: one with twelve exact copies, and one without any."""
+    copied, single = (f"{prose(seed, 80)}\n{prose(seed + 1, 80)}" for seed in (40, 50))
+    rows = stored(spark.createDataFrame([*((i, copied) for i in range(12)), (12, single)], "doc_id long, text string"), "copied-texts")
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, corpus_pipeline.drop_shared_lines(spark, rows, ""), "")
+    assert sorted(r.text for r in left.collect() if r.text) == sorted([copied, single])
+
+
 def test_close_groups_find_chains():
     values = np.array([0, 1, 3, 0b1111, 0xFF << 40, 0xFFFF << 40], np.uint64)
     assert simhash.close_groups(values, np.zeros(6, int), 2).tolist() == [0, 0, 0, 0, 4, 5]
