@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import lines, mixing, packing, quality, simhash
-from shoplane.llm.common import document_key, documents, stored
+from shoplane.llm.common import document_key, documents, stored, word_count
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the source mix takes them."""
     sizes = mixing.sized(docs)
     plan = mixing.mix_plan(sizes, mixing.repeating_weights(sizes))
-    rows = docs.select(F.struct("*").alias("row"), document_key(), "source")
+    rows = docs.select(F.struct("*").alias("row"), document_key(), "source", word_count(F.col("text")).alias("size"))
     taken = mixing.with_copies(rows, plan).filter("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

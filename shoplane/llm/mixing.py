@@ -16,6 +16,8 @@ text get the same number of copies; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -25,7 +27,6 @@ from shoplane.llm.common import document_key, documents, stored, word_count
 
 MAX_COPIES = 3
 NEWTON_STEPS = 60
-CORRECTIONS = 16  # documents per source and size class that may correct the total
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -66,52 +67,77 @@ def draw(document: Column) -> Column:
     return F.pmod(F.xxhash64(document, F.lit("copies")), F.lit(1 << 40)) / (1 << 40)
 
 
-def with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Whole copies by rate. Sources are few, so Spark broadcasts ``rates``
-    by its stored size."""
-    rate = F.col("rate")
-    named = rates.withColumnRenamed("source", "name")
-    return (rows.join(named, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
-            .withColumn("copies", (F.floor(rate) + F.when(draw(F.col("document")) < rate - F.floor(rate), 1).otherwise(0)).cast("int")))
-
-
-def corrections(copied: DataFrame) -> DataFrame:
-    """``document`` and ``change`` (1 or -1): which documents to take once more
-    or once less. Each source offers some of its documents of every size; from
-    the largest down, a document is changed if that brings the total nearer."""
-    missing = copied.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
-    missing = stored(missing, "missing-words").withColumnRenamed("source", "name")
-    classed = copied.filter("size > 0").select("document", "source", "size", "copies").distinct().withColumn("class", F.floor(F.log2("size")))
-    place = F.row_number().over(W.partitionBy("source", "class").orderBy(draw(F.col("document")), "document"))
-    offers = (classed.withColumn("place", place).filter(F.col("place") <= CORRECTIONS).groupBy("source")
-              .agg(F.sort_array(F.collect_list(F.struct("size", "document", "copies")), asc=False).alias("offers"))
-              .join(missing, F.col("source").eqNullSafe(F.col("name"))))
-    changed = T.ArrayType(T.StructType([offers.schema["offers"].dataType.elementType["document"], T.StructField("change", T.IntegerType())]))
-
-    def weigh(state: Column, offer: Column) -> Column:
-        size, copies, left = offer.getField("size"), offer.getField("copies"), state.getField("missing")
-        change = F.when(left > 0, 1).otherwise(-1)
-        useful = (size < 2 * F.abs(left)) & (copies + change).between(0, MAX_COPIES)
-        return F.when(useful, F.struct((left - change * size).alias("missing"), F.array_append(
-            state.getField("changes"), F.struct(offer.getField("document").alias("document"), change.alias("change"))).alias("changes"))).otherwise(state)
-
-    start = F.struct("missing", F.array().cast(changed).alias("changes"))
-    return offers.select(F.inline(F.aggregate("offers", start, weigh, lambda state: state.getField("changes"))))
+def with_part(rows: DataFrame) -> DataFrame:
+    """``rows`` with the size ``class`` of each document (null without words)
+    and its ``portion``: fifteen portions hold a sixteenth of all documents
+    each, fifteen more a sixteenth of the rest each, and so on down to single
+    documents."""
+    digits = F.hex((draw(F.col("document")) * (1 << 40)).cast("long"))
+    return (rows.withColumn("class", F.floor(F.log2("size")))
+            .withColumn("portion", F.concat(F.length(digits), F.lit("-"), F.left(digits, F.lit(1)))))
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def part_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
+    """``copies`` of every part (``class`` and ``portion``) of every source.
+
+    Each source decides its parts from the longest documents to the shortest.
+    All parts of a class follow one rate, solved anew from the words that are
+    still missing, so shorter documents make up for what longer ones cannot
+    meet. No part takes a number of copies that the parts after it could not
+    complete to the target, unless all its numbers are such; then it takes the
+    one that ends nearest.
+    """
+    parts = with_part(sizes).filter("size > 0").groupBy("source", "class", "portion").agg(F.sum("size").cast("double").alias("words"))
+    ordered = parts.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("class", "words", "portion")), asc=False).alias("parts"))
+    start = rates.select(F.col("source").alias("name"), F.col("target").alias("missing"), F.col("source_size").cast("double").alias("left"))
+    decided = T.ArrayType(T.StructType([*ordered.schema["parts"].dataType.elementType, T.StructField("copies", T.IntegerType())]))
+
+    def copies(missing: Column, words: Column, after: Column, rate: Column) -> Column:
+        fewest, most = F.ceil((missing - MAX_COPIES * after) / words), F.floor(missing / words)
+        by_rate = F.least(F.greatest(F.round((missing - rate * after) / words), F.floor(rate)), F.ceil(rate))
+        nearest = F.round((missing - MAX_COPIES * after / 2) / words)
+        wanted = F.when(fewest > most, nearest).otherwise(F.least(F.greatest(by_rate, fewest), most))
+        return F.least(F.greatest(wanted, F.lit(0)), F.lit(MAX_COPIES)).cast("int")
+
+    def decide(state: Column, part: Column) -> Column:
+        missing, left, words = state.getField("missing"), state.getField("left"), part.getField("words")
+        open_words = F.least(F.greatest(missing, F.lit(0.0)), MAX_COPIES * left)
+        rate = F.when(part.getField("class") == state.getField("class"), state.getField("rate")).otherwise(dual_rate(left, open_words))
+        return named(rate, lambda rate: named(copies(missing, words, left - words, rate), lambda taken: F.struct(
+            (missing - taken * words).alias("missing"), (left - words).alias("left"), part.getField("class").alias("class"), rate.alias("rate"),
+            F.array_append(state.getField("decided"), part.withField("copies", taken)).alias("decided"))))
+
+    nothing = F.struct("missing", "left", F.lit(-1).cast("long").alias("class"), F.lit(0.0).alias("rate"), F.array().cast(decided).alias("decided"))
+    return (ordered.join(start, F.col("source").eqNullSafe(F.col("name")))
+            .select("source", F.inline(F.aggregate("parts", nothing, decide, lambda state: state.getField("decided")))).drop("words"))
 
 
 def mix_plan(sizes: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rates per source and corrections per document of a mix."""
+    """The stored rates per source and copies per part of a mix."""
     targets = source_targets(sizes, weights)
     rates = stored(targets.withColumn("rate", dual_rate(F.col("source_size"), F.col("target"))), "source-rates")
-    return rates, stored(corrections(with_rates(sizes, rates)), "copy-corrections")
+    return rates, stored(part_copies(sizes, rates), "part-copies")
 
 
 def with_copies(rows: DataFrame, plan: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """``rows`` (with ``document`` and ``source``) with ``source_size``,
-    ``target`` and ``copies``."""
-    rates, changes = plan
-    return (with_rates(rows, rates).join(changes, "document", "left")
-            .withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0))).drop("change", "rate"))
+    """``rows`` (with ``document``, ``source`` and ``size``) with
+    ``source_size``, ``target`` and ``copies``. Sources and parts are few, so
+    Spark broadcasts the plan by its stored size."""
+    rates, parts = (table.withColumnRenamed("source", "name") for table in plan)
+    same_source = F.col("source").eqNullSafe(F.col("name"))
+    rate = F.col("rate")
+    # Documents without words change no total: a random part of them follows the rate.
+    by_rate = (F.floor(rate) + F.when(draw(F.col("document")) < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+    placed = with_part(rows.join(rates, same_source, "left").drop("name"))
+    parts = parts.withColumnsRenamed({"class": "part_class", "portion": "part_portion"})
+    return (placed.join(parts, same_source & (F.col("class") == F.col("part_class")) & (F.col("portion") == F.col("part_portion")), "left")
+            .withColumn("copies", F.coalesce("copies", by_rate))
+            .drop("name", "class", "portion", "part_class", "part_portion", "rate"))
 
 
 def repeating_weights(sizes: DataFrame, pattern: tuple[int, ...] = (5, 2, 1)) -> DataFrame:

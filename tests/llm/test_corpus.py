@@ -156,6 +156,21 @@ def test_mix_meets_targets_and_copy_limit(docs):
     assert abs(taken - targets["s0"]) < 100
 
 
+@pytest.mark.parametrize("sizes", [[1_000_000] + [300] * 10_000, [1_000_000] + [300] * 1000, [700, 500, 20, 3], [40] * 3000 + [0, 0]])
+def test_short_documents_make_up_for_long_ones(spark, sizes):
+    """Two sources of equal weight; the second has a third of the first one's words."""
+    rows = [(i, i, "a", size) for i, size in enumerate(sizes)] + [(-1 - i, i, "b", 1) for i in range(sum(sizes) // 3 // 1000)]
+    rows = [(i, h, s, size if s == "a" else 1000) for i, h, s, size in rows]
+    made = stored(spark.createDataFrame(rows, "doc_id long, text_hash long, source string, size long")
+                  .selectExpr("struct(doc_id, text_hash) AS document", "source", "size"), "made-sizes")
+    mixed = mixing.with_copies(made, mixing.mix_plan(made, mixing.repeating_weights(made, (1,)))).collect()
+    assert len(mixed) == len(rows) and all(0 <= r.copies <= 3 for r in mixed)
+    for source in {r.source for r in mixed}:
+        of_source = [r for r in mixed if r.source == source]
+        shortest = min(r.size for r in of_source if r.size)
+        assert abs(sum(r.copies * r.size for r in of_source) - of_source[0].target) <= shortest
+
+
 def test_captures_follow_the_list_of_their_day(spark):
     day = lambda d: datetime(2026, 1, d, 12)
     edits = spark.createDataFrame([("spam", "bad.org", "add", day(5)), ("spam", "bad.org", "remove", day(9)),
