@@ -25,9 +25,14 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN_LOWER_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Any text that a signature matches contains one of these.
-MENTIONS = "(?i)" + "|".join(words.replace(" ", GAP) for words in (
-    "licen[cs]e", "gpl", "cc by", "cc0", "creative commons", "clause bsd", "cecill", "public domain", "rights reserved",
-    "free software", "free of charge", "redistribution and use", "permission to use", "implied warranty", "public licen"))
+MENTIONS = "(?i)(?<![a-z0-9])(?:" + "|".join(words.replace(" ", GAP) for words in (
+    "(?:un)?licen[cs]e", "[al]?gpl", "cc by", "cc0", "creative commons", "clause bsd", "cecill", "public domain", "rights reserved",
+    "free software", "free of charge", "redistribution and use", "permission to use", "implied warranty",
+    "(?:released|distributed|published|available|provided) under", "permission notice", "redistributions of source", "to endorse or promote",
+    "deal with the software", "used in advertising", "hereby granted", "openssl toolkit", "php software", "hosted or managed", "misrepresented",
+    "plainly marked", "anyone is free", "neighboring rights", "apache (?:software )?(?:v(?:ersion)? )?v?[12]", "bsd [0-4]", "0bsd", "mit (?:0|no attribution)",
+    "(?:asl|mpl|epl|edl|cpl|bsl|afl|osl|upl|psf)(?: v(?:ersion)?)?(?: )?[1-3]", "cddl", "gfdl", "ms [pr]l", "artistic [12]", "ofl", "eupl", "odbl", "odc by",
+    "busl", "sspl", "ogl (?:uk |canada )?[1-3]", "wtfpl", "(?:creativeml |bigscience )?openrail")) + ")"
 MARK = "\x01"
 
 

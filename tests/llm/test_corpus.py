@@ -95,6 +95,32 @@ def test_licence_intervals_and_suppression(docs):
     assert shown == {(0, 7, "apache"), (8, 9, "mit"), (10, 14, "cc-by-sa")}
 
 
+NOTICES = {
+    "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: (MIT OR ISC)": "isc,mit",
+    "SPDX-License-Identifier: GPL-2.0-only": "gpl", "SPDX-License-Identifier: BSD-3-Clause": "bsd", "SPDX-License-Identifier: Zlib": "zlib",
+    "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl", "SPDX-License-Identifier: AGPL-3.0-only": "agpl", "SPDX-License-Identifier: MS-PL": "ms-pl",
+    "SPDX-License-Identifier: MS-RL": "ms-rl", "SPDX-License-Identifier: CC0-1.0": "cc0", "SPDX-License-Identifier: PostgreSQL": "postgresql",
+    "SPDX-License-Identifier: OpenSSL": "openssl", "SPDX-License-Identifier: PHP-3.01": "php", "SPDX-License-Identifier: Ruby": "ruby",
+    "SPDX-License-Identifier: X11": "x11", "SPDX-License-Identifier: NCSA": "ncsa", "SPDX-License-Identifier: Unlicense": "unlicense",
+    "SPDX-License-Identifier: Elastic-2.0": "elastic", "SPDX-License-Identifier: BSL-1.0": "boost", "SPDX-License-Identifier: CECILL-2.1": "cecill",
+    "BSD 3-Clause License": "bsd", "This project is licensed under MIT.": "mit", "Released under Apache 2.0": "apache", "License: ISC": "isc",
+    "Apache-2.0": "apache", "MPL 2.0": "mpl", "MPL2.0": "mpl", "EPL-2.0": "epl", "CDDL-1.1": "cddl", "CPL-1.0": "cpl", "GFDL-1.3": "gfdl", "Artistic-2.0": "artistic",
+    "OFL-1.1": "ofl", "EUPL-1.2": "eupl", "ODbL-1.0": "odbl", "ODC-By-1.0": "odc-by", "PSF-2.0": "psf", "AFL-3.0": "afl", "OSL-3.0": "osl",
+    "BUSL-1.1": "busl", "SSPL-1.0": "sspl", "UPL-1.0": "upl", "OGL-UK-3.0": "ogl", "WTFPL": "wtfpl", "CreativeML OpenRAIL-M": "rail",
+    "Llama 3 Community License": "llama", "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "CC BY-NC-SA 4.0": "cc-by-nc-sa", "Dedicated to the public domain": "public-domain", "All rights reserved.": "all-rights-reserved",
+    "Eine Software-License mit der Option": "", "The apache 5 and a mit clause": "",
+}
+
+
+def test_every_licence_is_found_by_a_usual_notice(spark):
+    rows = stored(spark.createDataFrame(list(enumerate(NOTICES)), "doc_id long, text string"), "notices")
+    found = defaultdict(set)
+    for r in licenses.detections(licenses.scan(rows)).filter("NOT suppressed").collect():
+        found[r.document.doc_id].add(r.label)
+    assert {text: ",".join(sorted(found[i])) for i, text in enumerate(NOTICES)} == NOTICES
+
+
 def test_packing_loses_nothing_and_boundaries_are_optimal(docs):
     rows = packing.pack(docs, max_length=100, buckets=4, batch_tokens=400).collect()
     words = sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in docs.collect())
