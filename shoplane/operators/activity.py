@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.ids import valid_int_id
-from shoplane.functions.json import decode_json
+from shoplane.functions.json import decode_json, is_object
 from shoplane.functions.text import normalize_query
 from shoplane.functions.times import parse_time
 from shoplane.schemas import REQUEST_JSON
@@ -81,12 +81,9 @@ def quarantine(decoded_with_value: DataFrame) -> DataFrame:
     (view), ``bad_timestamp`` (view with a missing or unparseable time).
     Needs the raw ``value`` column next to the decoded fields.
     """
-    text = F.col("value").cast("string")
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    is_object = F.coalesce(one_value, F.lit(False)) & F.json_object_keys(text).isNotNull()
     t = F.col("type")
     needs_user = t.isin(VIEW, REC_REQUEST)
-    reason = (F.when(~is_object, "not_json")
+    reason = (F.when(~is_object(F.col("value").cast("string")), "not_json")
               .when(t.isNull() | ~t.isin(*KNOWN_TYPES), "bad_type")
               .when(needs_user & valid_int_id(F.col("user_id")).isNull(), "bad_user_id")
               .when((t == VIEW) & valid_int_id(F.col("product_id")).isNull(), "bad_product_id")

@@ -7,16 +7,15 @@ time; each step adds ``value - previous``, or ``value`` when the counter fell
 and last sample.  A series with fewer than two distinct sample times in a
 window gives no rate, and nothing is extrapolated to the window edges.
 
-Each (series, window) group gathers its distinct samples as a small array (a
-window holds a handful of scrapes) and the rate is computed from the sorted
-array with higher-order functions.  No window function runs over a whole
-series, so a series of any length spreads over all tasks, and the same
-expression serves the streaming job, where ``lag`` is not available.
+Samples are first gathered per slice of 15 seconds, the step between windows.
+A window is then put together from its four slices, so no sample is copied into every
+window that covers it, and a stream only has to keep slices.  Windows are formed inside
+blocks of an hour, which spreads a series of any length over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MESSAGES_IN = "kafka_server_brokertopicmetrics_messagesin_total"
@@ -24,6 +23,9 @@ BYTES_IN = "kafka_server_brokertopicmetrics_bytesin_total"
 BYTES_OUT = "kafka_server_brokertopicmetrics_bytesout_total"
 ACTIVE_CONTROLLERS = "kafka_controller_kafkacontroller_activecontrollercount"
 SERIES = ("metric", "instance", "topic")
+# Seconds a window covers, and from one window's start to the next.
+LENGTH, SLIDE = 60, 15
+SLICES_PER_BLOCK = 240
 
 # Exporter naming rules, first match wins: (bean pattern, name template).
 # The patterns match the whole bean, case-sensitively, with greedy captures.
@@ -71,21 +73,47 @@ def counter_samples(samples: DataFrame) -> DataFrame:
             .select(*SERIES, "ts", "value"))
 
 
-def window_samples(samples: DataFrame, length: str = "60 seconds", slide: str = "15 seconds") -> DataFrame:
-    """(window_start, metric, instance, topic, samples): distinct samples per series and window."""
-    w = F.window("ts", length, slide)
-    return (samples.groupBy(w.alias("w"), *SERIES)
-            .agg(F.collect_set(F.struct("ts", "value")).alias("samples"))
-            .select(F.col("w.start").alias("window_start"), *SERIES, "samples"))
+def slice_samples(samples: DataFrame, slide: int = SLIDE) -> DataFrame:
+    """(slice_start, metric, instance, topic, samples): distinct samples per series and slice."""
+    w = F.window("ts", f"{slide} seconds")
+    return (samples.groupBy(w.alias("w"), *SERIES).agg(F.collect_set(F.struct("ts", "value")).alias("samples"))
+            .select(F.col("w.start").alias("slice_start"), *SERIES, "samples"))
 
 
-def counter_rate(samples: DataFrame, length: str = "60 seconds", slide: str = "15 seconds") -> DataFrame:
-    """(window_start, metric, instance, topic, rate) for every counter series and window."""
-    grouped = window_samples(counter_samples(samples), length, slide)
-    return (grouped.select("window_start", *SERIES, rate_of(F.col("samples")).alias("rate"))
+def window_slices(slices: DataFrame, length: int = LENGTH, slide: int = SLIDE) -> DataFrame:
+    """(window_start, metric, instance, topic, samples) for every window with a sample.
+
+    Slices and windows are numbered by their start.  Each slice is the first one with
+    samples in the windows that start after the slice before it; those windows take
+    the slices that follow up to their end.  A block also sees the first slices of the
+    next one, which its last windows reach into.
+    """
+    span = length // slide
+    place = F.floor(F.unix_seconds("slice_start") / slide)
+    blocks = F.array_distinct(F.array(F.floor(place / SLICES_PER_BLOCK), F.floor((place - span + 1) / SLICES_PER_BLOCK)))
+    placed = slices.select(*SERIES, place.alias("place"), "samples", F.explode(blocks).alias("block"))
+    in_order = Window.partitionBy(*SERIES, "block").orderBy("place")
+    starts = placed.select(
+        *SERIES, F.collect_list(F.struct("place", "samples")).over(in_order.rangeBetween(0, span - 1)).alias("ahead"),
+        F.greatest(F.col("place") - span + 1, F.lag("place").over(in_order) + 1, F.col("block") * SLICES_PER_BLOCK).alias("first"),
+        F.least(F.col("place"), (F.col("block") + 1) * SLICES_PER_BLOCK - 1).alias("last")).where("first <= last")
+    windows = starts.select(*SERIES, "ahead", F.explode(F.sequence("first", "last")).alias("start"))
+    inside = F.filter("ahead", lambda s: s["place"] < F.col("start") + span)
+    return windows.select(F.timestamp_seconds(F.col("start") * slide).alias("window_start"), *SERIES,
+                          F.flatten(F.transform(inside, lambda s: s["samples"])).alias("samples"))
+
+
+def slice_rates(slices: DataFrame, length: int = LENGTH, slide: int = SLIDE) -> DataFrame:
+    """(window_start, metric, instance, topic, rate) from the slices of counter series."""
+    return (window_slices(slices, length, slide).select("window_start", *SERIES, rate_of(F.col("samples")).alias("rate"))
             .where(F.col("rate").isNotNull()))
 
 
+def counter_rate(samples: DataFrame, length: int = LENGTH, slide: int = SLIDE) -> DataFrame:
+    """(window_start, metric, instance, topic, rate) for every counter series and window."""
+    return slice_rates(slice_samples(counter_samples(samples), slide), length, slide)
+
+
 def message_rate_by_topic(rates: DataFrame) -> DataFrame:
     """Messages per second per topic: per-series rates summed over brokers."""
     return (rates.where(F.col("metric") == MESSAGES_IN)
@@ -110,23 +138,22 @@ def latest_gauge(samples: DataFrame, at, metric: str = ACTIVE_CONTROLLERS) -> Da
     last = (samples.where((F.col("metric") == metric) & F.col("value").isNotNull() & (F.col("ts") <= at_col))
             .groupBy("instance").agg(F.max_by(F.struct("ts", "value"), "ts").alias("s"))
             .select("instance", F.col("s.ts").alias("ts"), F.col("s.value").alias("value")))
-    from pyspark.sql import Window
     return last.withColumn("total", F.sum("value").over(Window.partitionBy()))
 
 
-def dashboard(samples: DataFrame, length: str = "60 seconds", slide: str = "15 seconds") -> DataFrame:
+def dashboard(samples: DataFrame, length: int = LENGTH, slide: int = SLIDE) -> DataFrame:
     """The three traffic panels per window: (window_start, panel, label, value).
 
     messages_in by topic, bytes_in and bytes_out totals (label ''), and
     active_controllers = sum over instances of each one's last gauge value in
     the window.  A window appears for a panel only if some series contributes.
 
-    One scan and one (series, window) aggregation serve all panels: counter
+    One scan and one set of slices serve all panels: counter
     groups yield their rate, gauge groups their last sample.
     """
     used = (F.col("metric").isin(MESSAGES_IN, BYTES_IN, BYTES_OUT, ACTIVE_CONTROLLERS)
             & F.col("value").isNotNull())
-    grouped = window_samples(samples.where(used).select(*SERIES, "ts", "value"), length, slide)
+    grouped = window_slices(slice_samples(samples.where(used).select(*SERIES, "ts", "value"), slide), length, slide)
     is_gauge = F.col("metric") == ACTIVE_CONTROLLERS
     value = F.when(is_gauge, F.element_at(F.array_sort(F.col("samples")), -1)["value"]).otherwise(
         rate_of(F.col("samples")))

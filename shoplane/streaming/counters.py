@@ -2,41 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplane.operators import metrics
-from shoplane.sources import keyed_table
-from shoplane.streaming.common import with_trigger
-
-KEY = ["window_start", "metric", "instance", "topic"]
+from shoplane.streaming.common import newest_per_key, with_trigger, write_batch
 
 
 def start_counter_rate(samples: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                       lateness: str | None = None, length: str = "60 seconds",
-                       slide: str = "15 seconds", buckets: int = keyed_table.DEFAULT_BUCKETS) -> StreamingQuery:
-    """Keep a keyed table of counter rates per series and sliding window as samples stream in.
-
-    A stateful aggregation keeps each (series, window)'s distinct samples in
-    the checkpointed state store; every micro-batch emits the groups it
-    changed, and their rates replace the stored rows of the same key
-    (``sources.keyed_table``; only the buckets concerned are rewritten).  A
-    late sample therefore still changes its window, however late it comes,
-    and each window has exactly one row.  Without ``lateness`` the state keeps
-    every window; with it (for example "1 hour") windows older than the
-    watermark leave the state and later samples for them are ignored.
+                       lateness: str | None = None) -> StreamingQuery:
+    """Keep the samples of every 15-second slice of each counter series as they stream in.
+
+    The checkpointed state holds each slice's distinct samples once.  A micro-batch writes
+    the slices that it changed to a folder of its own, so its cost follows its size and a
+    replay replaces its own output.  ``current_rates`` turns the newest slices into rates: a
+    late sample changes its windows however late it comes, and every window has one row.
+    Without ``lateness`` the state keeps every slice; with it (for example "1 hour") slices
+    older than the watermark leave the state and later samples for them are ignored.
     """
-    src = metrics.counter_samples(samples)
+    counters = metrics.counter_samples(samples)
     if lateness:
-        src = src.withWatermark("ts", lateness)
-    grouped = metrics.window_samples(src, length, slide)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rates = (batch.select(*KEY, metrics.rate_of(F.col("samples")).alias("rate"))
-                 .where(F.col("rate").isNotNull()))
-        keyed_table.upsert(table, rates, KEY, buckets=buckets)
-
-    writer = (grouped.writeStream.outputMode("update").foreachBatch(upsert)
+        counters = counters.withWatermark("ts", lateness)
+    writer = (metrics.slice_samples(counters).writeStream.outputMode("update")
+              .foreachBatch(lambda slices, batch_id: write_batch(slices, table, batch_id))
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger).start()
+
+
+def current_rates(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rate of every series and window as of the last batch, or None before the first."""
+    slices = newest_per_key(spark, table, ["slice_start", *metrics.SERIES], ["batch_id"])
+    return None if slices is None else metrics.slice_rates(slices)

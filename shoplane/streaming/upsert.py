@@ -1,48 +1,40 @@
-"""A keyed current-catalog table, upserted from the product feed."""
+"""The current catalog, kept from the product feed as it streams in."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplane.operators import catalog, moderation
-from shoplane.sources import keyed_table
-from shoplane.streaming.common import with_trigger
+from shoplane.streaming.common import newest_per_key, with_trigger, write_batch
 
 CURRENT_FIELDS = ["name", "description", "price", "category", "brand", "stock", "updated_at"]
 ORDER = ["arrived_at", "_partition", "_offset"]
 
 
-def start_catalog_upsert(records: DataFrame, load_denylist: Callable[[], DataFrame], table: str,
-                         checkpoint: str, trigger: dict | None = None,
-                         buckets: int = keyed_table.DEFAULT_BUCKETS) -> StreamingQuery:
-    """Keep one current row per product: each batch's newest versions merged in, banned ids removed.
+def start_catalog_upsert(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each batch's newest version of every product to a folder of its own.
 
-    ``table`` is a keyed table (``sources.keyed_table``) bucketed by
-    product_id.  Batch n takes, per id, its last-arriving record, merges it
-    with the stored row (the later arrival wins, so older arrivals never
-    overwrite newer ones) and applies the deny list as it stands at that
-    batch; only the buckets concerned are rewritten.  Merges are idempotent,
-    so a restart neither loses nor repeats one.
+    A batch costs what its own products cost, whatever the table holds, and a replayed
+    batch replaces its own folder.  ``read_current`` merges the batches.
     """
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = catalog.decode_products(batch, tuple(["product_id"] + CURRENT_FIELDS))
-        fresh = (catalog.latest_versions(decoded.withColumn("_partition", F.col("partition"))
-                                         .withColumn("_offset", F.col("offset")),
-                                         CURRENT_FIELDS + ["_partition", "_offset"]))
-        keyed_table.upsert(table, fresh, ["product_id"], newer=ORDER,
-                           deleted=moderation.denylist_ids(load_denylist()), buckets=buckets)
-
-    writer = records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    def newest_of_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = catalog.decode_products(batch, ("product_id", *CURRENT_FIELDS))
+        placed = decoded.withColumns({"_partition": F.col("partition"), "_offset": F.col("offset")})
+        write_batch(catalog.latest_versions(placed, [*CURRENT_FIELDS, "_partition", "_offset"]), table, batch_id)
+
+    writer = records.writeStream.foreachBatch(newest_of_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
-def read_current(spark, table: str) -> DataFrame | None:
-    """The current rows of the table, without bookkeeping columns."""
-    df = keyed_table.read_table(spark, table)
-    if df is None:
+def read_current(spark: SparkSession, table: str, denylist: DataFrame) -> DataFrame | None:
+    """One row per product: its last-arriving version, without products on ``denylist``.
+
+    The list is applied as it stands now, so a ban or its end takes effect at once and an
+    unbanned product comes back whole.  None before the first batch.
+    """
+    current = newest_per_key(spark, table, ["product_id"], ORDER)
+    if current is None:
         return None
-    return df.select("product_id", *CURRENT_FIELDS, "arrived_at")
+    return moderation.moderate(current.select("product_id", *CURRENT_FIELDS, "arrived_at"), denylist)

@@ -31,17 +31,17 @@ def test_only_exact_views_become_interactions(spark):
 
 
 def test_quarantine_reasons(spark):
-    # Made-up events for the test; the first three are deliberately not JSON objects.
+    # Made-up events for the test; the first three and the last two are deliberately not JSON objects.
     vals = ["{bad", "", "null", json.dumps({"type": "click"}), json.dumps({"type": "view", "user_id": "u1"}),
             json.dumps({"type": "view", "user_id": "1", "product_id": "x"}), _view("1", "2", ts="yesterday"),
             _view("1", "2"), json.dumps({"type": "search", "query": "q"}),
             json.dumps({"type": "recommendation_request", "user_id": " 5 "}),
-            json.dumps({"type": "recommendation_request"})]
+            json.dumps({"type": "recommendation_request"}), _view("1", "2") + "] junk", _view("1", "2").replace('"', "'")]
     raw = _requests(spark, vals)
     got = [r["reason"] for r in activity.quarantine(activity.decode_requests(raw, keep=tuple(raw.columns)))
            .orderBy("offset").collect()]
     assert got == ["not_json", "not_json", "not_json", "bad_type", "bad_user_id", "bad_product_id",
-                   "bad_timestamp", None, None, None, "bad_user_id"]
+                   "bad_timestamp", None, None, None, "bad_user_id", "not_json", "not_json"]
 
 
 def test_search_log_stats_normalizes_text(spark):

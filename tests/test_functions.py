@@ -53,10 +53,11 @@ def test_tokens_and_normalization(spark):
 
 
 def test_only_one_json_object_decodes(spark):
-    texts = ['{"a": "1"}', '{"a": "1"} junk', '{"a": "1"}{"a": "2"}', "{'a': '1'}", '[{"a": "1"}]', "null", "", None]
+    texts = ['{"a": "1"}', '{"a": "1"} junk', '{"a": "1"}{"a": "2"}', "{'a': '1'}", '[{"a": "1"}]', "null", "", None,
+             '{"a": "1"}] junk', '{"a": "1"}]', '{"a": "1"},']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     out = decode_json(rows, F.col("t"), StructType([StructField("a", StringType())]), keep=("i",))
-    assert [r.a for r in out.orderBy("i").collect()] == ["1"] + [None] * 7
+    assert [r.a for r in out.orderBy("i").collect()] == ["1"] + [None] * 10
 
 
 def test_huge_amounts_and_trailing_newlines(spark):

@@ -97,3 +97,21 @@ def test_exporter_naming(spark):
     assert got == ["kafka_network_requestchannel_requestqueuesize",
                    "kafka_server_brokertopicmetrics_bytesinpersec__topic_x",
                    "kafka_server_replicamanager_leadercount"]
+
+
+def test_windows_across_blocks_and_gaps(spark):
+    # One sample every 15 seconds around a full hour, then a pause longer than a window.
+    rows = [(MSG, "b1", "t", s, float(s)) for s in [*range(3540, 3661, 15), 3900, 3945]]
+    got = {int((r["window_start"] - T0).total_seconds()): r["rate"] for r in metrics.counter_rate(_samples(spark, rows)).collect()}
+    assert got == {**{s: 1.0 for s in range(3510, 3646, 15)}, 3900: 1.0}
+
+
+def test_byte_rates(spark):
+    got = metrics.byte_rates(metrics.counter_rate(_samples(spark, [
+        (metrics.BYTES_IN, "b1", "t", 0, 0.0), (metrics.BYTES_IN, "b1", "t", 30, 600.0),
+        (metrics.BYTES_IN, "b2", "t", 0, 100.0), (metrics.BYTES_IN, "b2", "t", 30, 130.0),
+        (metrics.BYTES_OUT, "b1", "t", 15, 50.0), (metrics.BYTES_OUT, "b1", "t", 45, 20.0), (MSG, "b1", "t", 0, 1.0)])))
+    rows = {int((r["window_start"] - T0).total_seconds()): (r["bytes_in"], r["bytes_out"]) for r in got.collect()}
+    # The counter of bytes out restarts: it grew by the 20 it reached again.
+    assert rows[0] == (21.0, pytest.approx(20 / 30)) and rows[15] == (None, pytest.approx(20 / 30))
+    assert rows[-15] == (21.0, None) and set(rows) == {-15, 0, 15}

@@ -14,8 +14,7 @@ from shoplane.schemas import DENYLIST, METRIC, TOPIC_RECORD
 from shoplane.sources.denylist_store import read_denylist, save_denylist
 from shoplane.sources.topics import read_topic, write_topic
 from shoplane.streaming.archive import start_product_archive, start_view_history
-from shoplane.sources import keyed_table
-from shoplane.streaming.counters import start_counter_rate
+from shoplane.streaming.counters import current_rates, start_counter_rate
 from shoplane.streaming.moderation import start_moderation
 from shoplane.streaming.upsert import read_current, start_catalog_upsert
 
@@ -96,8 +95,8 @@ def test_upsert_equals_latest_minus_banned(spark, scratch):
         return spark.createDataFrame([("3",)], DENYLIST)
 
     for _ in range(2):
-        start_catalog_upsert(_stream(spark, src), deny, f"{scratch}/t", f"{scratch}/ck", ONCE).awaitTermination()
-    got = {r["product_id"]: r["name"] for r in read_current(spark, f"{scratch}/t").collect()}
+        start_catalog_upsert(_stream(spark, src), f"{scratch}/t", f"{scratch}/ck", ONCE).awaitTermination()
+    got = {r["product_id"]: r["name"] for r in read_current(spark, f"{scratch}/t", deny()).collect()}
     decoded = catalog.decode_products(spark.read.parquet(f"{src}/*"))
     want = {r["product_id"]: r["name"] for r in moderation.moderate(
         catalog.latest_versions(decoded, ["name"]), deny()).collect()}
@@ -112,7 +111,7 @@ def test_streaming_counter_rate_counts_late_samples(spark, scratch):
     spark.createDataFrame(late, METRIC).coalesce(1).write.parquet(f"{scratch}/src/b2")
     stream = spark.readStream.schema(METRIC).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*")
     start_counter_rate(stream, f"{scratch}/rates", f"{scratch}/ck", ONCE).awaitTermination()
-    got = keyed_table.read_table(spark, f"{scratch}/rates")
+    got = current_rates(spark, f"{scratch}/rates")
     want = metrics.counter_rate(spark.read.parquet(f"{scratch}/src/*"))
     cols = ["window_start", "metric", "instance", "topic", "rate"]
     got_rows = {tuple(r[:4]): r[4] for r in got.select(cols).collect()}
@@ -128,17 +127,12 @@ def test_upsert_follows_bans_and_unbans(spark, scratch):
     _write_records(spark, src, "b1", [_product(str(i), f"v{i}", i, 10) for i in range(1, 6)])
     _write_records(spark, src, "b2", [_product("6", "v6", 10, 20)])
     _write_records(spark, src, "b3", [_product("7", "v7", 11, 30), _product("1", "old", 12, 1)])
-    # The list each micro-batch sees: ids 1 and 2 banned, then 1 unbanned, then 2 unbanned.
-    lists = iter([["1", "2"], ["2"], []])
-
-    def deny_list_of_the_batch():
-        return spark.createDataFrame([(i,) for i in next(lists)], DENYLIST)
-
-    q = start_catalog_upsert(_stream(spark, src), deny_list_of_the_batch, f"{scratch}/t", f"{scratch}/ck",
-                             ONCE, buckets=4)
-    q.awaitTermination()
-    got = {r["product_id"]: r["name"] for r in read_current(spark, f"{scratch}/t").collect()}
-    assert got == {str(i): f"v{i}" for i in range(1, 8)}
+    start_catalog_upsert(_stream(spark, src), f"{scratch}/t", f"{scratch}/ck", ONCE).awaitTermination()
+    for banned in (["1", "2"], ["2"], []):
+        deny = spark.createDataFrame([(i,) for i in banned], DENYLIST)
+        got = {r["product_id"]: r["name"] for r in read_current(spark, f"{scratch}/t", deny).collect()}
+        assert got == {str(i): f"v{i}" for i in range(1, 8) if str(i) not in banned}
+    assert read_current(spark, f"{scratch}/absent", deny) is None
 
 
 def test_streaming_counter_rate_across_a_restart(spark, scratch):
@@ -156,7 +150,7 @@ def test_streaming_counter_rate_across_a_restart(spark, scratch):
     spark.createDataFrame(late, METRIC).coalesce(1).write.parquet(f"{scratch}/src/b2")
     run()
     run()
-    got = keyed_table.read_table(spark, f"{scratch}/rates")
+    got = current_rates(spark, f"{scratch}/rates")
     want = metrics.counter_rate(spark.read.parquet(f"{scratch}/src/*"))
     cols = ["window_start", "metric", "instance", "topic", "rate"]
     got_rows = {tuple(r[:4]): r[4] for r in got.select(cols).collect()}
