@@ -218,7 +218,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     pieces = (marked.groupBy("conv", F.floor(F.col("number") / PIECE)).agg(members.alias("rows"))
               .select("conv", F.struct(F.col("rows")[0]["number"].alias("number"), F.array_join("rows.initial", "").alias("initials"),
                                        F.array_join("rows.sign", "").alias("faults")).alias("piece")))
-    repairs = pieces.groupBy("conv").agg(F.sort_array(F.collect_list("piece")).alias("pieces")).select("conv", repaired("pieces").alias("repair"))
+    # The search is the costly part and its input small: a fixed number of tasks keeps all cores on it.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repairs = pieces.repartition(tasks, "conv").groupBy("conv").agg(F.sort_array(F.collect_list("piece")).alias("pieces")).select("conv", repaired("pieces").alias("repair"))
     repairs = stored(repairs.select("conv", "repair.*"), "repairs")
 
     plans = repairs.select("conv.conv_id", F.inline("pieces"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shoplane.llm.common import stored
 from shoplane.llm.numbering import number_in_order
+from shoplane.operators.joins import broadcast_if_small
 
 FANOUT = 2
 LEVELS = 4
@@ -73,14 +74,12 @@ def _blocks(nodes: DataFrame) -> DataFrame:
 def prove(leaves: DataFrame) -> DataFrame:
     """``tree``, ``item``, ``digest``, ``path`` and ``root`` of every leaf.
 
-    ``leaves`` has ``tree``, ``place`` (gapless from 0 in each tree), ``digest``
-    and ``item``. A path lists the siblings ``before`` and ``after`` the node on
-    each level, from the leaf up.
+    ``leaves`` has ``tree``, ``place`` (gapless from 0 in each tree), ``size``
+    (leaves of the tree), ``digest`` and ``item``. A path lists the siblings
+    ``before`` and ``after`` the node on each level, from the leaf up.
     """
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("size"))
-    tree = F.struct("tree").alias("tree")  # compared as whole values, so that a null tree is one, too
-    nodes = leaves.select(tree, "place", "digest", "item").join(sizes.select(tree, "size"), "tree")
-    steps = []
+    # Trees are compared as whole values, so that a null tree is one, too.
+    nodes, steps = leaves.withColumn("tree", F.struct("tree")), []
     while not steps or not steps[-1].filter("size > 1").isEmpty():
         steps.append(stored(_blocks(nodes), "manifest-blocks"))
         nodes = steps[-1].select("tree", F.col("block").alias("place"), "size", "digest", F.lit(None).cast("boolean").alias("item"))
@@ -111,15 +110,15 @@ def manifest(rows: DataFrame, group: str, order: str, fields: list[str]) -> Data
     """
     leaves = rows.select(F.col(group).alias("tree"), F.col(order).alias("item"), leaf(*(F.col(f) for f in fields)).alias("digest"))
     ordered = stored(number_in_order(leaves, ["tree", "item", "digest"], ["tree", "item", "digest"]), "manifest-leaves")
-    first = ordered.groupBy("tree").agg(F.min("number").alias("first"))
     same = F.struct("tree").alias("same")
-    placed = (ordered.select("*", same).join(first.select("first", same), "same")
-              .select("tree", (F.col("number") - F.col("first")).alias("place"), "digest", "item"))
-    proven = stored(prove(placed), "manifest-groups")
-    subroots = proven.select("tree", "root").distinct()
-    tops = number_in_order(subroots, ["tree"], ["tree"]).select(
-        F.lit(0).alias("tree"), F.col("number").alias("place"), F.col("root").alias("digest"), F.struct("tree").alias("item"))
-    tops = prove(tops).select(F.col("item").alias("same"), F.col("path").alias("top_path"), F.col("root").alias("top"))
-    return (proven.select("*", same).join(tops, "same")
+    sizes = ordered.groupBy("tree").agg(F.min("number").alias("first"), F.count("*").alias("size"))
+    placed = ordered.select("*", same).join(broadcast_if_small(stored(sizes.select("first", "size", same), "manifest-sizes")), "same")
+    proven = stored(prove(placed.select("tree", (F.col("number") - F.col("first")).alias("place"), "size", "digest", "item")), "manifest-groups")
+
+    subroots = stored(number_in_order(proven.select("tree", "root").distinct(), ["tree"], ["tree"]), "manifest-subroots")
+    tops = prove(subroots.select(F.lit(0).alias("tree"), F.col("number").alias("place"), F.lit(subroots.count()).alias("size"),
+                                 F.col("root").alias("digest"), F.struct("tree").alias("item")))
+    tops = stored(tops.select(F.col("item").alias("same"), F.col("path").alias("top_path"), F.col("root").alias("top")), "manifest-tops")
+    return (proven.select("*", same).join(broadcast_if_small(tops), "same")
             .select(F.col("item").alias(order), F.col("digest").alias("leaf"), F.col("root").alias("subroot"),
                     F.col("top").alias("root"), F.concat("path", "top_path").alias("path")))
