@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from shoplane.functions.json import decode_json
 from shoplane.functions.money import scale_amount
 from shoplane.functions.times import parse_time
+from shoplane.operators.ordering import numbered
 from shoplane.schemas import ANALYTICS_FIELDS, CATALOG, MODERATION, PRODUCT_JSON, TIME_FIELDS
 
 POSITION = ("topic", "partition", "offset")
@@ -84,8 +85,12 @@ def apply_adjustments(products: DataFrame, adjustments: DataFrame, fill_missing_
     published feed copies a missing stock as missing).  Adjustments of unknown
     products are ignored.  Adds ``old_amount``; every other field is unchanged.
     """
-    newest = newest_adjustments(adjustments)
-    joined = products.join(newest, "product_id", "left")
+    joined = products.join(newest_adjustments(adjustments), "product_id", "left")
+    return _adjusted(joined.withColumn("old_amount", F.col("price.amount")), fill_missing_stock)
+
+
+def _adjusted(joined: DataFrame, fill_missing_stock: bool) -> DataFrame:
+    """Products with a draw's ``price_factor`` and ``new_available`` applied."""
     new_price = F.when(F.col("price").isNull(), F.col("price")).otherwise(
         F.col("price").withField("amount", scale_amount(F.col("price.amount"), F.col("price_factor"))))
     new_stock = (F.when(F.col("new_available").isNull(), F.col("stock"))
@@ -94,9 +99,21 @@ def apply_adjustments(products: DataFrame, adjustments: DataFrame, fill_missing_
                        F.struct(F.col("new_available").alias("available"),
                                 F.lit(None).cast("int").alias("reserved")))
                  .otherwise(F.col("stock").withField("available", F.col("new_available"))))
-    return (joined.withColumn("old_amount", F.col("price.amount"))
-            .withColumn("price", new_price).withColumn("stock", new_stock)
-            .drop("price_factor", "new_available"))
+    return joined.withColumn("price", new_price).withColumn("stock", new_stock).drop("price_factor", "new_available")
+
+
+def feed_versions(products: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Everything the feed says about a product: each row as listed, then once per draw.
+
+    ``version`` counts from 1 per row, draws in the order of ``drawn_at`` and
+    ``adjustment_id`` (null in version 1).  Each draw applies to the listed price and
+    stock, so draws don't compound; draws of unlisted products are left out.
+    """
+    dated = adjustments.withColumn("day", F.floor(F.unix_seconds("drawn_at") / 86400))
+    draws = numbered(dated, "product_id", ["drawn_at", "adjustment_id"], "day", "draw").select(
+        "product_id", (F.col("draw") + 1).cast("long").alias("version"), "adjustment_id", "price_factor", F.col("available").alias("new_available"))
+    listed = products.withColumns({"version": F.lit(1).cast("long"), "adjustment_id": F.lit(None).cast("long")})
+    return listed.unionByName(_adjusted(products.join(draws, "product_id"), fill_missing_stock=False))
 
 
 # What a re-send of a product leaves unchanged; price and stock are new each time.

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplane.operators.ordering import numbered
+
 MESSAGES_IN = "kafka_server_brokertopicmetrics_messagesin_total"
 BYTES_IN = "kafka_server_brokertopicmetrics_bytesin_total"
 BYTES_OUT = "kafka_server_brokertopicmetrics_bytesout_total"
@@ -163,3 +165,27 @@ def dashboard(samples: DataFrame, length: int = LENGTH, slide: int = SLIDE) -> D
     return (grouped.select("window_start", panel.alias("panel"), label.alias("label"), value.alias("value"))
             .where(F.col("value").isNotNull())
             .groupBy("window_start", "panel", "label").agg(F.sum("value").alias("value")))
+
+
+def traffic_alerts(rates: DataFrame, slide: int = SLIDE) -> DataFrame:
+    """Runs of windows in which a topic's message rate was unusual for that hour of the week.
+
+    ``rates`` has ``window_start``, ``topic`` and ``rate``.  Usual is what lies within one and a half
+    quartile distances of the middle half of all rates of that topic and hour, in any week.
+    A run ends where a window is missing, usual, or unusual the other way.
+    """
+    timed = rates.select("topic", "window_start", F.round("rate", 6).alias("rate"), F.struct("topic").alias("name"),
+                         (F.floor(F.unix_seconds("window_start") / 3600) % 168).alias("hour"))
+    quartile = "percentile_disc({}) WITHIN GROUP (ORDER BY rate)"
+    usual = timed.groupBy("name", "hour").agg(F.expr(quartile.format(0.25)).alias("q1"), F.expr(quartile.format(0.75)).alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    kind = F.when(F.col("rate") < F.col("q1") - reach, "low").when(F.col("rate") > F.col("q3") + reach, "high")
+    unusual = (timed.join(usual, ["name", "hour"]).withColumn("kind", kind).where(F.col("kind").isNotNull())
+               .select("window_start", "rate", F.struct("topic", "kind").alias("series"),
+                       F.floor(F.unix_seconds("window_start") / slide).alias("place"), F.floor(F.unix_seconds("window_start") / 86400).alias("day")))
+    # In a run, places and row numbers grow alike.
+    runs = numbered(unusual, "series", ["place"], "day", "number").withColumn("run", F.col("place") - F.col("number"))
+    extreme = F.when(F.col("series.kind") == "low", F.min("rate")).otherwise(F.max("rate"))
+    return (runs.groupBy("series", "run").agg(F.min("window_start").alias("started"), F.max("window_start").alias("ended"),
+                                              F.count("*").alias("windows"), extreme.alias("extreme"))
+            .select("series.topic", "started", "ended", "series.kind", "windows", "extreme"))

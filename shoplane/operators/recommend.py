@@ -98,7 +98,11 @@ def tune(interactions: DataFrame, grid: dict = GRID, seed: int = SEED, train_rat
 
 def top_k(model: ALSModel, k: int = 5) -> DataFrame:
     """(user_id, rank, product_id, rating): the ``k`` best trained products per trained user."""
-    recs = model.recommendForAllUsers(k)
+    return ranked_items(model.recommendForAllUsers(k))
+
+
+def ranked_items(recs: DataFrame) -> DataFrame:
+    """A model's lists as one row per (user_id, rank)."""
     return (recs.select("user_id", F.posexplode("recommendations").alias("pos", "r"))
             .select("user_id", (F.col("pos") + 1).alias("rank"),
                     F.col("r.product_id").alias("product_id"), F.col("r.rating").alias("rating")))

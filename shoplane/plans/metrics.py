@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.operators import metrics
 from shoplane.schemas import JMX_READING, METRIC
+from shoplane.session import run_dir
 from shoplane.sources.tables import read_table
 
 # The moment active_controllers reports by default.
@@ -41,6 +42,13 @@ def traffic_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.dashboard(_samples(spark, data_dir))
 
 
+def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a topic's message traffic stalled or surged for its hour of the week."""
+    path = f"{run_dir(spark, 'traffic_alerts')}/rates"
+    message_rate_by_topic(spark, data_dir).write.parquet(path)
+    return metrics.traffic_alerts(spark.read.parquet(path))
+
+
 def metric_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw exporter readings renamed to lower-case gauge names with a broker label."""
     return metrics.normalize_readings(read_table(spark, data_dir, "jmx_readings", JMX_READING))

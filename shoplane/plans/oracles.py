@@ -463,7 +463,43 @@ MODERATION_REPLAY_SQL = (
     "SELECT \"partition\", \"offset\", product_id, name, CASE WHEN last IS NULL THEN NOT listed ELSE last = 'unban' END AS accepted FROM j"
 )
 
+FEED_TO_ARCHIVE_SQL = (
+    f"WITH {DENYLIST}, listed AS (SELECT * FROM catalog WHERE product_id NOT IN (SELECT product_id FROM deny)), "
+    "draws AS (SELECT *, 1 + row_number() OVER (PARTITION BY product_id ORDER BY drawn_at, adjustment_id) AS version FROM price_adjustments) "
+    "SELECT product_id, store_id, 1::BIGINT AS version, NULL::BIGINT AS adjustment_id, price.amount, price.currency, stock.available FROM listed "
+    "UNION ALL SELECT product_id, store_id, version, adjustment_id, CASE WHEN price_factor IS NULL OR NOT isfinite(price.amount) THEN price.amount "
+    "ELSE round(price.amount::DECIMAL(27, 8) * price_factor, 2)::DOUBLE END, price.currency, "
+    "CASE WHEN stock IS NOT NULL THEN coalesce(d.available, stock.available) END FROM listed JOIN draws d USING (product_id)"
+)
+
+VIEW_SESSIONS_SQL = (
+    f"WITH {_TIMED_VIEWS}, b AS (SELECT *, lag(t) OVER (PARTITION BY uid ORDER BY t) AS before FROM views), "
+    "n AS (SELECT *, count(*) FILTER (before IS NULL OR t - before >= INTERVAL 30 MINUTE) OVER (PARTITION BY uid ORDER BY t) AS visit FROM b) "
+    "SELECT uid AS user_id, min(t) AS started, max(t) AS ended, count(*) AS views, count(DISTINCT pid) AS products FROM n GROUP BY uid, visit"
+)
+
+TRAFFIC_ALERTS_SQL = (
+    f"WITH m AS ({MESSAGE_RATE_BY_TOPIC_SQL}), r AS (SELECT topic, window_start, round(rate, 6) AS rate, "
+    "floor(epoch(window_start) / 15)::BIGINT AS place, floor(epoch(window_start) / 3600)::BIGINT % 168 AS hour FROM m), "
+    "u AS (SELECT topic, hour, quantile_disc(rate, 0.25) AS q1, quantile_disc(rate, 0.75) AS q3 FROM r GROUP BY ALL), "
+    "k AS (SELECT r.*, CASE WHEN rate < q1 - 1.5 * (q3 - q1) THEN 'low' WHEN rate > q3 + 1.5 * (q3 - q1) THEN 'high' END AS kind "
+    "FROM r JOIN u ON r.hour = u.hour AND r.topic IS NOT DISTINCT FROM u.topic), "
+    "i AS (SELECT *, place - row_number() OVER (PARTITION BY topic, kind ORDER BY place) AS run FROM k WHERE kind IS NOT NULL) "
+    "SELECT topic, min(window_start) AS started, max(window_start) AS ended, kind, count(*) AS windows, "
+    "CASE kind WHEN 'low' THEN min(rate) ELSE max(rate) END AS extreme FROM i GROUP BY topic, kind, run"
+)
+
+ARCHIVE_BY_DAY_SQL = (
+    f"WITH {PRODUCT_RECORDS_DECODED}, {DENYLIST}, kept AS (SELECT * FROM products p WHERE NOT EXISTS (SELECT 1 FROM deny d WHERE d.product_id = p.product_id)) "
+    "SELECT (\"timestamp\")::DATE AS day, count(DISTINCT (topic, \"partition\", \"offset\")) AS records, "
+    "count(*) - count(DISTINCT (topic, \"partition\", \"offset\")) AS copies, count(DISTINCT product_id) AS products FROM kept GROUP BY 1"
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "feed_to_archive": FEED_TO_ARCHIVE_SQL,
+    "view_sessions": VIEW_SESSIONS_SQL,
+    "traffic_alerts": TRAFFIC_ALERTS_SQL,
+    "archive_by_day": ARCHIVE_BY_DAY_SQL,
     "catalog_scan": CATALOG_SCAN_SQL,
     "denylist_scan": DENYLIST_SCAN_SQL,
     "denylist_list": DENYLIST_SCAN_SQL,

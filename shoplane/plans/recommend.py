@@ -6,7 +6,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.operators import activity, outcomes, recommend
+from shoplane.operators import activity, fold_in, outcomes, recommend
 from shoplane.plans import inputs
 from shoplane.plans.activity import append_to_log
 from shoplane.session import run_dir
@@ -147,3 +147,34 @@ def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and list position: products recommended, then viewed by the user, and already known to them."""
     messages = recommend.decode_messages(inputs.records(spark, data_dir, "recommendation_records"))
     return outcomes.recommendation_outcomes(messages, inputs.timed_views(spark, data_dir))
+
+
+def saved_model(spark: SparkSession, data_dir: str, base: str) -> tuple[str, float]:
+    """Tune on the views recorded before ``PREDICT_CUTOFF`` and save the model: its path and regularization."""
+    early = inputs.interactions(spark, data_dir, keep=("timestamp",)).where(F.col("timestamp") < F.lit(PREDICT_CUTOFF).cast("timestamp"))
+    model, table = recommend.tune(early.drop("timestamp"))
+    model.save(f"{base}/model")
+    return f"{base}/model", table.where("best").first()["reg_param"]
+
+
+def recommendation_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh recommendations for users with views since the last training, from the saved product factors.
+
+    One record per such user is published to the recommendations topic.
+    """
+    base = run_dir(spark, "recommendation_fold_in")
+    path, reg_param = saved_model(spark, data_dir, base)
+    items = ALSModel.load(path).itemFactors
+    inter = inputs.interactions(spark, data_dir, keep=("timestamp",))
+    since = F.max(F.col("timestamp")) >= F.lit(PREDICT_CUTOFF).cast("timestamp")
+    recommend.view_counts(inter).join(inter.groupBy("user_id").agg(since.alias("new")).where("new"), "user_id").write.parquet(f"{base}/counts")
+    fold_in.solve_users(spark.read.parquet(f"{base}/counts"), items, reg_param).write.parquet(f"{base}/users")
+    products = inputs.current_catalog(spark, data_dir).select("product_id", "name", "price")
+    products.write.parquet(f"{base}/products")
+    products = spark.read.parquet(f"{base}/products")
+    sold = items.join(products.select(F.col("product_id").alias("sold")), F.col("id").cast("string") == F.col("sold"), "left_semi")
+    sold.write.parquet(f"{base}/items")
+    fold_in.best_products(spark.read.parquet(f"{base}/users"), spark.read.parquet(f"{base}/items")).write.parquet(f"{base}/lists")
+    best = spark.read.parquet(f"{base}/lists")
+    _publish_lists(spark, recommend.ranked_lists(best, products), "recommendation_fold_in_publish")
+    return best
