@@ -63,3 +63,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame
     hot, rest = table.filter(heavy).drop("n_rows"), table.filter(~heavy).drop("n_rows")
     return (rows.join(F.broadcast(hot), key)
             .unionByName(rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key)))
+
+
+# Longs that a broadcast table may hold: 32 MB.
+LIGHT_LONGS = 1 << 22
+
+
+def light(table: DataFrame, longs: Column) -> DataFrame:
+    """``table`` marked for broadcast if its rows hold few ``longs`` in all.
+
+    Texts then stay where they are and the table comes to them; a larger table is
+    joined by one shuffle of the texts.
+    """
+    return F.broadcast(table) if (table.agg(F.sum(longs)).first()[0] or 0) <= LIGHT_LONGS else table

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from shoplane.llm.common import BLANKS, HEAVY_SHARE, ascii_lower, document_key, documents, stored
+from shoplane.llm.common import BLANKS, HEAVY_SHARE, ascii_lower, document_key, documents, light, stored
 
+KEY_LONGS = 8  # what a row takes besides its bitmap
 BITS = 63  # lines per bitmap word, so that a word never turns negative
 
 
@@ -94,7 +95,7 @@ def without_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: b
     bitmaps = stored(shared_lines(docs, min_documents, keep_first), "line-bitmaps")
     rows = docs.select(F.struct("*").alias("row"), document_key())
     text = F.col("row.text")
-    return (rows.join(bitmaps, "document", "left")
+    return (rows.join(light(bitmaps, F.size("keep") + KEY_LONGS), "document", "left")
             .select("row", F.size(split_lines(text)).cast("long").alias("n_lines"), kept_lines(text, F.col("keep")).alias("kept"))
             .select("row", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
                     F.array_join("kept", "\n").alias("kept_text")))

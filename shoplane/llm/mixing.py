@@ -1,13 +1,15 @@
 """Source mixes with target weights, by entropy balancing.
 
-Every source has a target number of words. Among all ways to weigh the
-documents that meet the targets, the one closest to the corpus (in relative
-entropy, counted in words) gives each document the rate exp(dual value of its
-source). Newton steps on the convex dual find those values for all sources at
-once, each on its own row. Rates then become whole copies: the whole part for
-every document, one more for a reproducible random part of them, and a few
-corrections per source that bring its words as near to the target as its
-documents allow.
+Every source has a target number of words. Among all ways to weigh its documents that
+meet the target, with no weight above ``MAX_COPIES``, the one closest to the corpus (in
+relative entropy, counted in documents) gives a document of ``size`` words the rate
+exp(dual value * size), or the limit if that is lower. So a source that must shrink
+gives up its long documents first, and one that must grow repeats them first.
+
+The dual has one value per source. Newton steps find all values at once; each step sums
+over the whole table, reduced to how many documents of each size a source has. Rates
+then become whole copies, from the longest documents to the shortest, so that short
+documents make up for what long ones cannot meet.
 
 Defined results: a null source is a source of its own; a null text has no
 words; rows that share an id are treated one by one, and rows equal in id and
@@ -27,6 +29,7 @@ from shoplane.llm.common import document_key, documents, stored, word_count
 
 MAX_COPIES = 3
 NEWTON_STEPS = 60
+PRECISION = 1e-7  # of a target
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -55,11 +58,46 @@ def source_targets(sizes: DataFrame, weights: DataFrame) -> DataFrame:
                            F.least(limit.cast("double"), F.col("weight") * F.col("level")).alias("target"))
 
 
-def dual_rate(size: Column, target: Column) -> Column:
-    """exp of the dual value where size * exp(value) = target, by Newton steps."""
-    value = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-                        lambda value, _: value - (size * F.exp(value) - target) / (size * F.exp(value)))
-    return F.when(size > 0, F.round(F.exp(value), 9)).otherwise(F.lit(0.0))
+def source_duals(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with the ``dual`` value of each source, by safeguarded Newton steps.
+
+    The words that a dual value takes grow with it. The smallest document of a source
+    bounds the answer from both sides; a step that leaves the bounds halves them
+    instead, in logarithms where both have one sign. Every step is stored, and only a
+    count comes back to say whether a source still misses its target.
+    """
+    counts = sizes.filter("size > 0").groupBy("source", "size").agg(F.count("*").alias("documents"))
+    counts = stored(counts.select(F.struct("source").alias("key"), "size", "documents"), "size-counts")
+    least = counts.groupBy("key").agg(F.min("size").alias("least"))
+    down, up = F.col("target") < F.col("source_size"), F.log(F.lit(1.0 * MAX_COPIES)) / F.col("least")
+    state = (targets.select(F.struct("source").alias("key"), "source_size", "target").join(least, "key").filter("target > 0")
+             .withColumn("low", F.when(down, F.log(F.col("target") / F.col("source_size")) / F.col("least")).otherwise(0.0))
+             .withColumn("high", F.when(down, 0.0).otherwise(up)).withColumn("dual", F.lit(0.0)).withColumn("met", F.lit(False)))
+    state = stored(state, "duals")
+    for _ in range(NEWTON_STEPS):
+        tilted = F.exp(F.col("dual") * F.col("size"))
+        words, free = F.col("documents") * F.col("size"), tilted < MAX_COPIES
+        sums = (counts.join(state.select("key", "dual"), "key").groupBy("key")
+                .agg(F.sum(words * F.least(tilted, F.lit(1.0 * MAX_COPIES))).alias("taken"),
+                     F.sum(F.when(free, words * F.col("size") * tilted).otherwise(0.0)).alias("slope")))
+        over = F.col("taken") > F.col("target")
+        moved = (state.join(sums, "key").withColumn("low", F.when(over, F.col("low")).otherwise(F.col("dual")))
+                 .withColumn("high", F.when(over, F.col("dual")).otherwise(F.col("high")))
+                 .withColumn("step", F.col("dual") - F.try_divide(F.col("taken") - F.col("target"), F.col("slope"))))
+        between = F.when(F.col("low") * F.col("high") > 0, F.signum("low") * F.sqrt(F.col("low") * F.col("high"))).otherwise((F.col("low") + F.col("high")) / 2)
+        inside = (F.col("step") > F.col("low")) & (F.col("step") < F.col("high"))
+        met = F.abs(F.col("taken") - F.col("target")) <= PRECISION * F.col("target")
+        state = stored(moved.select("key", "source_size", "target", "low", "high", F.when(met, F.col("dual")).when(inside, F.col("step")).otherwise(between).alias("dual"),
+                                    met.alias("met")), "duals")
+        if state.filter("NOT met").isEmpty():
+            break
+    duals = state.select("key", "dual")
+    return (targets.select(F.struct("source").alias("key"), "*").join(duals, "key", "left").drop("key"))
+
+
+def tilted_rate(dual: Column, size: Column) -> Column:
+    """Copies of a document in millionths, exact so that sums do not depend on their order."""
+    return F.round(1e6 * F.least(F.exp(dual * size), F.lit(1.0 * MAX_COPIES))).cast("long")
 
 
 def draw(document: Column) -> Column:
@@ -85,59 +123,62 @@ def named(value: Column, use: Callable[[Column], Column]) -> Column:
 def part_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     """``copies`` of every part (``class`` and ``portion``) of every source.
 
-    Each source decides its parts from the longest documents to the shortest.
-    All parts of a class follow one rate, solved anew from the words that are
-    still missing, so shorter documents make up for what longer ones cannot
-    meet. No part takes a number of copies that the parts after it could not
-    complete to the target, unless all its numbers are such; then it takes the
-    one that ends nearest.
+    Each source decides its parts from the longest documents to the shortest. A part
+    takes a whole number of copies next to its documents' rate. With each class the
+    rates of what is left are scaled to the words still missing, so shorter documents make
+    up for what longer ones could not meet. No part takes a number of copies that
+    the parts after it could not complete to the target, unless all its numbers are
+    such; then it takes the one that ends nearest.
     """
-    parts = with_part(sizes).filter("size > 0").groupBy("source", "class", "portion").agg(F.sum("size").cast("double").alias("words"))
-    ordered = parts.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("class", "words", "portion")), asc=False).alias("parts"))
+    rated = with_part(sizes).filter("size > 0").join(rates.select(F.col("source").alias("name"), "dual"), F.col("source").eqNullSafe(F.col("name")))
+    wanted = F.sum(F.coalesce(tilted_rate(F.col("dual"), F.col("size")), F.lit(0)) * F.col("size").cast("decimal(20,0)")) / 1_000_000
+    parts = rated.groupBy("source", "class", "portion").agg(F.sum("size").cast("double").alias("words"), wanted.cast("double").alias("wanted"))
+    ordered = parts.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("class", "words", "portion", "wanted")), asc=False).alias("parts"),
+                                          F.sum(F.col("wanted").cast("decimal(38,6)")).cast("double").alias("left_wanted"))
     start = rates.select(F.col("source").alias("name"), F.col("target").alias("missing"), F.col("source_size").cast("double").alias("left"))
     decided = T.ArrayType(T.StructType([*ordered.schema["parts"].dataType.elementType, T.StructField("copies", T.IntegerType())]))
 
-    def copies(missing: Column, words: Column, after: Column, rate: Column) -> Column:
+    def copies(missing: Column, words: Column, after: Column, scale: Column, wanted: Column, wanted_after: Column) -> Column:
         fewest, most = F.ceil((missing - MAX_COPIES * after) / words), F.floor(missing / words)
-        by_rate = F.least(F.greatest(F.round((missing - rate * after) / words), F.floor(rate)), F.ceil(rate))
+        rate = F.least(scale * wanted / words, F.lit(1.0 * MAX_COPIES))
+        by_rate = F.least(F.greatest(F.round((missing - scale * wanted_after) / words), F.floor(rate)), F.ceil(rate))
         nearest = F.round((missing - MAX_COPIES * after / 2) / words)
-        wanted = F.when(fewest > most, nearest).otherwise(F.least(F.greatest(by_rate, fewest), most))
-        return F.least(F.greatest(wanted, F.lit(0)), F.lit(MAX_COPIES)).cast("int")
+        chosen = F.when(fewest > most, nearest).otherwise(F.least(F.greatest(by_rate, fewest), most))
+        return F.least(F.greatest(chosen, F.lit(0)), F.lit(MAX_COPIES)).cast("int")
 
     def decide(state: Column, part: Column) -> Column:
-        missing, left, words = state.getField("missing"), state.getField("left"), part.getField("words")
-        open_words = F.least(F.greatest(missing, F.lit(0.0)), MAX_COPIES * left)
-        rate = F.when(part.getField("class") == state.getField("class"), state.getField("rate")).otherwise(dual_rate(left, open_words))
-        return named(rate, lambda rate: named(copies(missing, words, left - words, rate), lambda taken: F.struct(
-            (missing - taken * words).alias("missing"), (left - words).alias("left"), part.getField("class").alias("class"), rate.alias("rate"),
+        missing, left, left_wanted = (state.getField(name) for name in ("missing", "left", "left_wanted"))
+        words, wanted = part.getField("words"), part.getField("wanted")
+        anew = F.coalesce(F.greatest(F.try_divide(missing, left_wanted), F.lit(0.0)), F.lit(0.0))
+        scale = F.when(part.getField("class") == state.getField("class"), state.getField("scale")).otherwise(anew)
+        return named(scale, lambda scale: named(copies(missing, words, left - words, scale, wanted, left_wanted - wanted), lambda taken: F.struct(
+            (missing - taken * words).alias("missing"), (left - words).alias("left"), (left_wanted - wanted).alias("left_wanted"),
+            part.getField("class").alias("class"), scale.alias("scale"),
             F.array_append(state.getField("decided"), part.withField("copies", taken)).alias("decided"))))
 
-    nothing = F.struct("missing", "left", F.lit(-1).cast("long").alias("class"), F.lit(0.0).alias("rate"), F.array().cast(decided).alias("decided"))
+    nothing = F.struct("missing", "left", "left_wanted", F.lit(-1).cast("long").alias("class"), F.lit(0.0).alias("scale"), F.array().cast(decided).alias("decided"))
     return (ordered.join(start, F.col("source").eqNullSafe(F.col("name")))
-            .select("source", F.inline(F.aggregate("parts", nothing, decide, lambda state: state.getField("decided")))).drop("words"))
+            .select("source", F.inline(F.aggregate("parts", nothing, decide, lambda state: state.getField("decided")))).drop("words", "wanted"))
 
 
 def mix_plan(sizes: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rates per source and copies per part of a mix."""
-    targets = source_targets(sizes, weights)
-    rates = stored(targets.withColumn("rate", dual_rate(F.col("source_size"), F.col("target"))), "source-rates")
-    return rates, stored(part_copies(sizes, rates), "part-copies")
+    """The stored targets and dual values per source, and copies per part, of a mix."""
+    duals = stored(source_duals(sizes, source_targets(sizes, weights)), "source-duals")
+    return duals, stored(part_copies(sizes, duals), "part-copies")
 
 
 def with_copies(rows: DataFrame, plan: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """``rows`` (with ``document``, ``source`` and ``size``) with
-    ``source_size``, ``target`` and ``copies``. Sources and parts are few, so
-    Spark broadcasts the plan by its stored size."""
-    rates, parts = (table.withColumnRenamed("source", "name") for table in plan)
+    """``rows`` (with ``document``, ``source`` and ``size``) with ``source_size``,
+    ``target``, ``rate`` and ``copies``; a document without words changes no total and is
+    taken once. Sources and parts are few, so Spark broadcasts the plan by its stored size."""
+    duals, parts = (table.withColumnRenamed("source", "name") for table in plan)
     same_source = F.col("source").eqNullSafe(F.col("name"))
-    rate = F.col("rate")
-    # Documents without words change no total: a random part of them follows the rate.
-    by_rate = (F.floor(rate) + F.when(draw(F.col("document")) < rate - F.floor(rate), 1).otherwise(0)).cast("int")
-    placed = with_part(rows.join(rates, same_source, "left").drop("name"))
+    placed = with_part(rows.join(duals, same_source, "left").drop("name"))
     parts = parts.withColumnsRenamed({"class": "part_class", "portion": "part_portion"})
     return (placed.join(parts, same_source & (F.col("class") == F.col("part_class")) & (F.col("portion") == F.col("part_portion")), "left")
-            .withColumn("copies", F.coalesce("copies", by_rate))
-            .drop("name", "class", "portion", "part_class", "part_portion", "rate"))
+            .withColumn("rate", F.when(F.col("size") == 0, 1.0).otherwise(F.coalesce(tilted_rate(F.col("dual"), F.col("size")) / 1e6, F.lit(0.0))))
+            .withColumn("copies", F.coalesce("copies", F.lit(1)))
+            .drop("name", "class", "portion", "part_class", "part_portion", "dual"))
 
 
 def repeating_weights(sizes: DataFrame, pattern: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
@@ -151,4 +192,4 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a 5:2:1 mix of all sources takes."""
     sizes = sized(documents(spark, folder))
     mixed = with_copies(sizes, mix_plan(sizes, repeating_weights(sizes)))
-    return mixed.select("document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return mixed.select("document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "rate")

@@ -65,8 +65,9 @@ def shard_rows(rows: DataFrame, identity: list[str], shards: int, seed: int = 0)
     """Add ``shard`` (int) and ``slot`` (long, gapless from 0 in each shard) to
     a stored table. ``identity`` are the columns that fix the row numbers."""
     total = rows.count()
-    placed = number_rows(rows, [], identity).withColumn("place", shuffled_place("index", total, seed))
-    return placed.select(*rows.columns, (F.col("place") % shards).cast("int").alias("shard"),
+    whole = rows.select(F.struct("*").alias("row"))  # no column of the caller meets one of the numbering
+    placed = number_rows(whole, [], [f"row.{name}" for name in identity]).withColumn("place", shuffled_place("index", total, seed))
+    return placed.select("row.*", (F.col("place") % shards).cast("int").alias("shard"),
                          F.floor(F.col("place") / F.lit(shards)).cast("long").alias("slot"))
 
 

@@ -1,16 +1,17 @@
 """Web captures judged by the block lists of their time.
 
-List edits (an entry added or removed on a date) become validity intervals. A
+List edits (an entry added or removed at a time) become validity intervals. A
 capture matches entries for its host, for any parent domain and for any
-leading part of its path; it is blocked if such an entry was active on the day
+leading part of its path; it is blocked if such an entry was active at the moment
 it was fetched, whatever the list says today.
 
-Entries are grouped into one row per key with all its intervals, at most one a
-day; keys of very many captures are looked up from a broadcast table.
+Entries are grouped into one row per key with all its intervals; edits that
+change nothing make none. Keys of very many captures are looked up from a
+broadcast table.
 
 Defined results: a null or malformed url, or a null fetch time, matches
-nothing; of an entry's edits on one day the last counts, and a removal wins a
-tie; rows equal in id, url and time share their result; an empty table gives an
+nothing; an edit counts from its own time on, and of edits at the same time a
+removal wins; rows equal in id, url and time share their result; an empty table gives an
 empty result, and empty lists block nothing.
 """
 
@@ -42,11 +43,12 @@ def validity(edits: DataFrame) -> DataFrame:
     """Intervals ``since`` (inclusive) to ``until`` (exclusive, null if still
     active) per ``list`` and ``entry``, from edits with ``action`` (``add`` or
     ``remove``) and ``edited_at``."""
-    last = F.max(F.struct("edited_at", F.col("action") == "remove")).getField("col2")
-    daily = (edits.filter(F.col("action").isin("add", "remove") & F.col("entry").isNotNull() & F.col("edited_at").isNotNull())
-             .groupBy("list", F.lower("entry").alias("entry"), F.to_date("edited_at").alias("since")).agg((~last).alias("active")))
-    following = W.partitionBy("list", "entry").orderBy("since")
-    return daily.withColumn("until", F.lead("since").over(following)).filter("active").drop("active")
+    known = edits.filter(F.col("action").isin("add", "remove") & F.col("entry").isNotNull() & F.col("edited_at").isNotNull())
+    states = (known.groupBy("list", F.lower("entry").alias("entry"), F.col("edited_at").alias("since"))
+              .agg(F.bool_and(F.col("action") == "add").alias("active")))
+    in_order = W.partitionBy("list", "entry").orderBy("since")
+    changes = states.withColumn("before", F.lag("active", 1, False).over(in_order)).filter("active <> before")
+    return changes.withColumn("until", F.lead("since").over(in_order)).filter("active").drop("active", "before")
 
 
 def judge_captures(captures: DataFrame, edits: DataFrame) -> DataFrame:
@@ -57,8 +59,8 @@ def judge_captures(captures: DataFrame, edits: DataFrame) -> DataFrame:
     keyed = stored(keyed, "capture-keys")
     entries = validity(edits).groupBy("entry").agg(F.collect_list(F.struct("list", "since", "until")).alias("intervals"))
     table = stored(entries.join(keyed.groupBy("entry").agg(F.count("*").alias("n_rows")), "entry"), "list-entries")
-    day = F.to_date("capture.fetched_at")
-    active = F.filter("intervals", lambda i: (i.getField("since") <= day) & (i.getField("until").isNull() | (day < i.getField("until"))))
+    at = F.col("capture.fetched_at")
+    active = F.filter("intervals", lambda i: (i.getField("since") <= at) & (i.getField("until").isNull() | (at < i.getField("until"))))
     hits = (lookup(keyed, table, "entry", keyed.count()).select("capture", "entry", F.explode(active).alias("active"))
             .groupBy("capture").agg(F.max(F.struct(F.length("entry").alias("specific"), "entry", "active")).alias("hit")))
     return rows.join(hits, "capture", "left").select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -75,6 +77,24 @@ def test_a_text_with_many_copies_survives_the_pipeline_once(spark):
     assert sorted(r.text for r in left.collect() if r.text) == sorted([copied, single])
 
 
+def test_every_stage_returns_documents_that_it_got(spark, docs, scratch):
+    """The whole pipeline over odd rows, and over none."""
+    for rows in (docs, docs.filter("false")):
+        left = rows
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            found = stored(stage(spark, left, ""), "stage")
+            assert found.columns == docs.columns, name
+            ids = {r.doc_id for r in left.select("doc_id").collect()}
+            assert {r.doc_id for r in found.select("doc_id").collect()} <= ids, name
+            if name == "near-duplicates":
+                assert found.count() == found.select("doc_id", "text").distinct().count()
+            left = found
+        folder = f"{scratch}/{rows.count()}"
+        rows.write.parquet(f"{folder}/documents.parquet")
+        packed = corpus_pipeline.run(spark, folder)
+        assert packed.isEmpty() == rows.isEmpty()
+
+
 def test_close_groups_find_chains():
     values = np.array([0, 1, 3, 0b1111, 0xFF << 40, 0xFFFF << 40], np.uint64)
     assert simhash.close_groups(values, np.zeros(6, int), 2).tolist() == [0, 0, 0, 0, 4, 5]
@@ -197,16 +217,58 @@ def test_short_documents_make_up_for_long_ones(spark, sizes):
         assert abs(sum(r.copies * r.size for r in of_source) - of_source[0].target) <= shortest
 
 
-def test_captures_follow_the_list_of_their_day(spark):
-    day = lambda d: datetime(2026, 1, d, 12)
-    edits = spark.createDataFrame([("spam", "bad.org", "add", day(5)), ("spam", "bad.org", "remove", day(9)),
-                                   ("ads", "ok.org/x", "add", day(1)), ("ads", None, "add", day(1))],
+def test_captures_follow_the_list_of_their_moment(spark):
+    """Against a replay of all edits before each fetch, with several edits of an entry on one day."""
+    rnd = random.Random(8)
+    at = lambda hours: datetime(2026, 1, 1) + timedelta(hours=hours)
+    entries = ["bad.org", "www.bad.org", "ok.org/x", "OK.org/x/y"]
+    made = [(rnd.choice(["spam", "ads"]), rnd.choice(entries), rnd.choice(["add", "remove"]), at(rnd.randrange(72))) for _ in range(60)]
+    edits = spark.createDataFrame([*made, ("ads", None, "add", at(1)), ("ads", "bad.org", "note", at(1)), ("ads", "bad.org", "add", None)],
                                   "list string, entry string, action string, edited_at timestamp")
-    urls = [("http://www.bad.org/a", 4), ("http://www.BAD.org/a", 5), ("http://bad.org", 9), ("http://ok.org/x/y?q", 3),
-            ("http://ok.org/xy", 3), (None, 3), ("no url", 3), ("http://notbad.org", 6)]
-    captures = spark.createDataFrame([(i, u, day(d)) for i, (u, d) in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
-    got = {r.page_id: r.entry for r in url_filters.judge_captures(captures, edits).collect() if r.blocked}
-    assert got == {1: "bad.org", 3: "ok.org/x"}
+    keys = {"http://www.BAD.org/a": {"bad.org", "www.bad.org"}, "http://bad.org": {"bad.org"}, "http://ok.org/x/y?q": {"ok.org/x", "ok.org/x/y"},
+            "http://ok.org/xy": set(), "http://notbad.org": set(), "no url": set(), None: set()}
+    urls = [(url, hour) for url in keys for hour in range(0, 80, 3)]
+    captures = spark.createDataFrame([(i, url, at(hour)) for i, (url, hour) in enumerate(urls)] + [(-1, "http://bad.org", None)],
+                                     "page_id long, url string, fetched_at timestamp")
+
+    def blocked(url, hour):
+        state = {}
+        for name, entry, action, when in sorted(made, key=lambda e: (e[3], e[2] == "remove")):
+            if when <= at(hour) and entry.lower() in keys[url]:
+                state[name, entry.lower()] = action == "add"
+        return any(state.values())
+
+    got = {r.page_id: r.blocked for r in url_filters.judge_captures(captures, edits).collect()}
+    assert got == {-1: False} | {i: blocked(*capture) for i, capture in enumerate(urls)}
+    assert url_filters.judge_captures(captures.limit(0), edits).isEmpty()
+    assert url_filters.judge_captures(captures, edits.limit(0)).filter("blocked").isEmpty()
+
+
+def test_columns_of_the_caller_stay_as_they_are(spark):
+    names = ["slice", "offset", "index", "place", "words", "grams", "ranks", "row"]
+    table = stored(spark.createDataFrame([(i, f"some text {i}", *(f"{n}{i}" for n in names)) for i in range(9)], ["doc_id", "text", *names]), "clashes")
+    want = {tuple(r) for r in table.collect()}
+    for result in (sharding.shard_rows(table, ["doc_id"], 3), winnowing.fingerprints(table, "text")):
+        assert {tuple(r) for r in result.select(table.columns).collect()} == want
+
+
+def test_rates_are_those_of_a_plain_solver(spark):
+    """Three sources of equal weight: one must shrink, one grow, one grow to its limit."""
+    rnd = random.Random(6)
+    sizes = {"a": [rnd.randint(1, 900) for _ in range(80)], "b": [rnd.randint(1, 300) for _ in range(60)], "c": [5, 6, 70]}
+    rows = [(i, i, name, size) for name in sizes for i, size in enumerate(sizes[name])]
+    made = stored(spark.createDataFrame(rows, "doc_id long, text_hash long, source string, size long")
+                  .selectExpr("struct(doc_id, text_hash) AS document", "source", "size"), "made-sizes")
+    mixed = mixing.with_copies(made, mixing.mix_plan(made, mixing.repeating_weights(made, (1,)))).collect()
+    for name, own in sizes.items():
+        target = next(r.target for r in mixed if r.source == name)
+        low, high = -5.0, 5.0
+        for _ in range(100):
+            dual = (low + high) / 2
+            low, high = (low, dual) if sum(s * min(3, math.exp(min(dual * s, 9))) for s in own) > target else (dual, high)
+        rates = {r.size: r.rate for r in mixed if r.source == name}
+        assert all(rate == pytest.approx(min(3, math.exp(min(low * size, 9))), abs=1e-4) for size, rate in rates.items())
+        assert name == "c" or len(set(rates.values())) > 10
 
 
 def test_empty_table_gives_empty_results(spark, docs):
