@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import lines, mixing, packing, quality, simhash
-from shoplane.llm.common import document_key, documents, stored, word_count
+from shoplane.llm.common import document_key, documents, light, stored, word_count
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,12 +35,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of each document."""
-    kept = simhash.near_duplicates(docs).filter("kept").select("document").distinct()
-    rows = docs.select(F.struct("*").alias("row"), document_key())
-    # Grouping by the stored side's key reuses the join's partitioning, so texts are shuffled once.
-    joined = rows.join(kept, rows.document == kept.document).drop(rows.document)
-    return joined.groupBy("document").agg(F.first("row").alias("row")).select("row.*")
+    """One document of each group of near-duplicates, and one row of each document.
+
+    Most documents stay, so only the others' keys are looked up: those that go, and those
+    with more than one row.
+    """
+    judged = simhash.near_duplicates(docs).groupBy("document").agg(F.count("*").alias("n_rows"), F.max("kept").alias("kept"))
+    special = stored(judged.filter("NOT kept OR n_rows > 1"), "dropped-or-repeated")
+    rows = docs.select(F.struct("*").alias("row"), document_key()).join(light(special, F.lit(lines.KEY_LONGS)), "document", "left")
+    repeated = rows.filter("kept AND n_rows > 1").groupBy("document").agg(F.first("row").alias("row"))
+    return rows.filter("kept IS NULL").select("row").unionByName(repeated.select("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
