@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.operators import activity, catalog, moderation
+from shoplane.operators import activity, catalog, moderation, recommend
 from shoplane.schemas import DENYLIST_TABLE
 from shoplane.session import run_dir
 from shoplane.sources.paths import path_exists
@@ -15,6 +15,9 @@ from shoplane.sources.topics import read_topic
 # Product fields a current-catalog row carries.
 CURRENT_FIELDS = ["name", "description", "price", "category", "brand", "stock", "updated_at"]
 
+# Views recorded before this time train the models that later views and requests meet.
+TRAINED_UNTIL = "2026-03-23T00:00:00Z"
+
 
 def records(spark: SparkSession, data_dir: str, topic_table: str, streaming: bool = False) -> DataFrame:
     return read_topic(spark, table_path(data_dir, topic_table), streaming=streaming)
@@ -62,3 +65,11 @@ def timed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     (interactions(spark, data_dir, keep=(*position, "event_time")).where(F.col("event_time").isNotNull())
      .dropDuplicates(position).select("user_id", "product_id", F.col("event_time").alias("at")).write.parquet(path))
     return spark.read.parquet(path)
+
+
+def saved_model(spark: SparkSession, data_dir: str, base: str) -> tuple[str, float]:
+    """Tune on the views recorded before ``TRAINED_UNTIL`` and save the model: its path and regularization."""
+    early = interactions(spark, data_dir, keep=("timestamp",)).where(F.col("timestamp") < F.lit(TRAINED_UNTIL).cast("timestamp"))
+    model, table = recommend.tune(early.drop("timestamp"))
+    model.save(f"{base}/model")
+    return f"{base}/model", table.where("best").first()["reg_param"]

@@ -12,10 +12,6 @@ from shoplane.plans.activity import append_to_log
 from shoplane.session import run_dir
 from shoplane.sources.topics import keyed_records, write_topic
 
-# Views before this time train the model that als_predict scores later views with.
-PREDICT_CUTOFF = "2026-03-23T00:00:00Z"
-
-
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and item factors of explicit non-negative ALS fitted on all view interactions."""
     return recommend.factors(recommend.fit(inputs.interactions(spark, data_dir)))
@@ -24,7 +20,7 @@ def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of later views by a model trained on earlier ones; unseen users or products dropped."""
     inter = inputs.interactions(spark, data_dir, keep=("timestamp",))
-    cutoff = F.lit(PREDICT_CUTOFF).cast("timestamp")
+    cutoff = F.lit(inputs.TRAINED_UNTIL).cast("timestamp")
     model = recommend.fit(inter.where(F.col("timestamp") < cutoff).drop("timestamp"))
     pairs = inter.where(F.col("timestamp") >= cutoff).drop("timestamp")
     return recommend.predict(model, pairs).select("user_id", "product_id", "rating", "prediction")
@@ -149,24 +145,16 @@ def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.recommendation_outcomes(messages, inputs.timed_views(spark, data_dir))
 
 
-def saved_model(spark: SparkSession, data_dir: str, base: str) -> tuple[str, float]:
-    """Tune on the views recorded before ``PREDICT_CUTOFF`` and save the model: its path and regularization."""
-    early = inputs.interactions(spark, data_dir, keep=("timestamp",)).where(F.col("timestamp") < F.lit(PREDICT_CUTOFF).cast("timestamp"))
-    model, table = recommend.tune(early.drop("timestamp"))
-    model.save(f"{base}/model")
-    return f"{base}/model", table.where("best").first()["reg_param"]
-
-
 def recommendation_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh recommendations for users with views since the last training, from the saved product factors.
 
     One record per such user is published to the recommendations topic.
     """
     base = run_dir(spark, "recommendation_fold_in")
-    path, reg_param = saved_model(spark, data_dir, base)
+    path, reg_param = inputs.saved_model(spark, data_dir, base)
     items = ALSModel.load(path).itemFactors
     inter = inputs.interactions(spark, data_dir, keep=("timestamp",))
-    since = F.max(F.col("timestamp")) >= F.lit(PREDICT_CUTOFF).cast("timestamp")
+    since = F.max(F.col("timestamp")) >= F.lit(inputs.TRAINED_UNTIL).cast("timestamp")
     recommend.view_counts(inter).join(inter.groupBy("user_id").agg(since.alias("new")).where("new"), "user_id").write.parquet(f"{base}/counts")
     fold_in.solve_users(spark.read.parquet(f"{base}/counts"), items, reg_param).write.parquet(f"{base}/users")
     products = inputs.current_catalog(spark, data_dir).select("product_id", "name", "price")
