@@ -52,15 +52,24 @@ def pair_minima(ranks: Column, step: int) -> Column:
         F.zip_with(F.slice(ranks, 1, pairs), F.slice(ranks, step + 1, pairs), lambda a, b: F.least(a, b)))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, longer by underscores if ``rows`` has such a column."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def fingerprints(rows: DataFrame, text: str, positions: str = "positions", hashes: str = "hashes") -> DataFrame:
     """Add the chosen grams' hashes and their positions (the number of words before them)."""
-    whole = rows.select(F.struct("*").alias("row"), text_words(F.coalesce(text, F.lit(""))).alias("words"))
-    out = whole.select("row", gram_hashes(F.col("words")).alias("grams")).withColumn("ranks", ranked(F.col("grams")))
+    words, grams, ranks = (unused_name(rows, name) for name in ("words", "grams", "ranks"))
+    out = (rows.withColumn(words, text_words(F.coalesce(text, F.lit(""))))
+           .withColumn(grams, gram_hashes(F.col(words))).drop(words).withColumn(ranks, ranked(F.col(grams))))
     for step in WINDOW_STEPS:
-        out = out.withColumn("ranks", pair_minima(F.col("ranks"), step))
-    chosen = F.transform(F.array_distinct("ranks"), lambda r: (F.lit(LAST) - r.bitwiseAND(F.lit(LAST))).cast("int"))
-    out = out.select("row", "grams", chosen.alias("chosen")).withColumn("found", F.transform("chosen", lambda p: F.get("grams", p)))
-    return out.select("row", F.struct(F.col("chosen").alias(positions), F.col("found").alias(hashes)).alias("print")).select("row.*", "print.*")
+        out = out.withColumn(ranks, pair_minima(F.col(ranks), step))
+    chosen = F.transform(F.array_distinct(ranks), lambda r: (F.lit(LAST) - r.bitwiseAND(F.lit(LAST))).cast("int"))
+    return (out.withColumn(positions, chosen).withColumn(hashes, F.transform(positions, lambda p: F.get(grams, p)))
+            .drop(grams, ranks))
 
 
 def likeness(a: Column, b: Column) -> Column:
