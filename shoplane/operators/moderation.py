@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.operators.joins import broadcast_if_small
-from shoplane.operators.ordering import in_force, previous_in_order, running_sum
+from shoplane.operators.ordering import previous_in_order, running_sum
 
 BAN, UNBAN, LIST = "ban", "unban", "list_banned"
 
@@ -43,17 +43,38 @@ def flag_banned(products: DataFrame, denylist: DataFrame, key: str = "product_id
     return joined.withColumn("accepted", F.col("_banned").isNull()).drop("_banned_id", "_banned")
 
 
-def flag_banned_at_arrival(records: DataFrame, denylist: DataFrame, commands: DataFrame) -> DataFrame:
-    """Adds ``accepted``: false exactly when the id was on the list at the record's ``timestamp``.
+def banned_stretches(denylist: DataFrame, commands: DataFrame) -> DataFrame:
+    """(product_id, banned_from, banned_until): when each id was on the list; it still is where ``banned_until`` is null.
 
-    The list starts as ``denylist``; each ``ban`` or ``unban`` counts from its
-    ``issued_at`` on.  The result does not depend on the order of the rows.
+    The list starts as ``denylist``; each ``ban`` or ``unban`` counts from its ``issued_at`` on.
     """
+    order = ["at", "command_id"]
     at_first = denylist_ids(denylist).select(
         "product_id", F.lit("0001-01-01").cast("timestamp").alias("at"), F.lit(0).cast("long").alias("command_id"), F.lit(BAN).alias("command"))
-    edits = commands.where(F.col("command").isin(BAN, UNBAN)).select("product_id", F.col("issued_at").alias("at"), "command_id", "command")
-    judged = in_force(records.withColumn("at", F.col("timestamp")), at_first.unionByName(edits), "product_id")
-    return (judged.withColumn("accepted", F.coalesce(F.col("since.command") != BAN, F.lit(True))).drop("at", "since"))
+    edits = (at_first.unionByName(_effective(commands).select("product_id", F.col("issued_at").alias("at"), "command_id", "command"))
+             .withColumn("day", F.floor(F.unix_seconds("at") / 86400)))
+    changes = (previous_in_order(edits, "product_id", order, "command", "day", "before")
+               .where(F.col("before").isNull() | (F.col("before") != F.col("command"))))
+    ended = (previous_in_order(changes, "product_id", order, "at", "day", "banned_from")
+             .where((F.col("command") == UNBAN) & (F.col("banned_from") < F.col("at")))
+             .select("product_id", "banned_from", F.col("at").alias("banned_until")))
+    newest = changes.groupBy("product_id").agg(F.max_by(F.struct("command", "at"), F.struct(*order)).alias("newest"))
+    lasting = newest.where(F.col("newest.command") == BAN).select(
+        "product_id", F.col("newest.at").alias("banned_from"), F.lit(None).cast("timestamp").alias("banned_until"))
+    return ended.unionByName(lasting)
+
+
+def flag_banned_at_arrival(records: DataFrame, denylist: DataFrame, commands: DataFrame) -> DataFrame:
+    """Adds ``accepted``: false exactly when the id was on the list at the record's ``timestamp``.
+
+    The records meet the few stretches of bans where they are, so the feed is not shuffled.
+    The result does not depend on the order of the rows.
+    """
+    stretches = broadcast_if_small(banned_stretches(denylist, commands)).withColumnRenamed("product_id", "banned_id")
+    during = ((F.col("product_id") == F.col("banned_id")) & (F.col("timestamp") >= F.col("banned_from"))
+              & (F.col("banned_until").isNull() | (F.col("timestamp") < F.col("banned_until"))))
+    return (records.join(stretches, during, "left").withColumn("accepted", F.col("banned_id").isNull())
+            .drop("banned_id", "banned_from", "banned_until"))
 
 
 def ban(denylist: DataFrame, ids: DataFrame) -> DataFrame:

@@ -463,6 +463,18 @@ MODERATION_REPLAY_SQL = (
     "SELECT \"partition\", \"offset\", product_id, name, CASE WHEN last IS NULL THEN NOT listed ELSE last = 'unban' END AS accepted FROM j"
 )
 
+ALSO_VIEWED_SQL = (
+    f"WITH {INTERACTIONS}, {DENYLIST}, newest AS ({CATALOG_LATEST_SQL}), v AS (SELECT DISTINCT user_id AS u, product_id AS p FROM interactions), "
+    "n AS (SELECT count(DISTINCT u)::DOUBLE AS n FROM v), c AS (SELECT p, count(*) AS c FROM v GROUP BY p), "
+    "both_viewed AS (SELECT a.p, b.p AS q, count(*) AS k FROM v a JOIN v b ON a.u = b.u AND a.p != b.p GROUP BY ALL HAVING count(*) >= 2), "
+    "cells AS (SELECT b.p, b.q, b.k, x.c AS r, y.c AS s, n FROM both_viewed b JOIN c x ON x.p = b.p JOIN c y ON y.p = b.q, n WHERE b.k * n > x.c * y.c), "
+    "scored AS (SELECT p, q, k, round(2 * (k * ln(k * n / (r * s)) + CASE WHEN r > k THEN (r - k) * ln((r - k) * n / (r * (n - s))) ELSE 0 END "
+    "+ CASE WHEN s > k THEN (s - k) * ln((s - k) * n / ((n - r) * s)) ELSE 0 END "
+    "+ CASE WHEN n - r - s + k > 0 THEN (n - r - s + k) * ln((n - r - s + k) * n / ((n - r) * (n - s))) ELSE 0 END), 6) AS score FROM cells) "
+    "SELECT p AS product_id, row_number() OVER (PARTITION BY p ORDER BY score DESC, q) AS rank, q AS related_id, k AS common, score, name "
+    "FROM scored JOIN newest ON newest.product_id = q::VARCHAR WHERE newest.product_id NOT IN (SELECT product_id FROM deny) QUALIFY rank <= 10"
+)
+
 FEED_TO_ARCHIVE_SQL = (
     f"WITH {DENYLIST}, listed AS (SELECT * FROM catalog WHERE product_id NOT IN (SELECT product_id FROM deny)), "
     "draws AS (SELECT *, 1 + row_number() OVER (PARTITION BY product_id ORDER BY drawn_at, adjustment_id) AS version FROM price_adjustments) "
@@ -545,4 +557,5 @@ ORACLE_SQL: dict[str, str] = {
     "recommendation_outcomes": RECOMMENDATION_OUTCOMES_SQL,
     "search_conversion": SEARCH_CONVERSION_SQL,
     "moderation_replay": MODERATION_REPLAY_SQL,
+    "also_viewed": ALSO_VIEWED_SQL,
 }

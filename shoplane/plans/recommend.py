@@ -6,7 +6,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.operators import activity, fold_in, outcomes, recommend
+from shoplane.operators import activity, backtest, fold_in, outcomes, recommend, related
 from shoplane.plans import inputs
 from shoplane.plans.activity import append_to_log
 from shoplane.session import run_dir
@@ -166,3 +166,20 @@ def recommendation_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     best = spark.read.parquet(f"{base}/lists")
     _publish_lists(spark, recommend.ranked_lists(best, products), "recommendation_fold_in_publish")
     return best
+
+
+def also_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each viewed one that its viewers also viewed more often than by chance."""
+    base = run_dir(spark, "also_viewed")
+    inputs.interactions(spark, data_dir).select("user_id", "product_id").distinct().write.parquet(f"{base}/views")
+    inputs.current_catalog(spark, data_dir).select("product_id", "name").write.parquet(f"{base}/products")
+    return related.also_viewed(spark.read.parquet(f"{base}/views"), spark.read.parquet(f"{base}/products"))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two factor models and plain popularity, compared by what users viewed after the training cut-off."""
+    path = f"{run_dir(spark, 'recommendation_backtest')}/interactions"
+    inputs.interactions(spark, data_dir, keep=("timestamp",)).write.parquet(path)
+    inter, cutoff = spark.read.parquet(path), F.lit(inputs.TRAINED_UNTIL).cast("timestamp")
+    return backtest.compare_methods(inter.where(F.col("timestamp") < cutoff).drop("timestamp"),
+                                    inter.where(F.col("timestamp") >= cutoff).drop("timestamp"))

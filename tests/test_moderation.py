@@ -75,3 +75,23 @@ def test_replay_matches_a_sequential_loop(spark):
     assert got_final == want_final
     got_status = {r["command_id"]: (r["status"], r["size"]) for r in moderation.replay_status(deny, cdf).collect()}
     assert got_status == want_status
+
+
+def test_records_are_judged_by_the_list_at_their_arrival(spark):
+    rng = random.Random(5)
+    start = ["a", "b"]
+    commands = [(i, rng.choice(["ban", "unban", "BAN", "list_banned"]), rng.choice(["a", "b", "c", None]), T0 + dt.timedelta(hours=rng.randrange(60)))
+                for i in range(1, 80)]
+    records = [(i, rng.choice(["a", "b", "c", "d", None]), T0 + dt.timedelta(hours=rng.randrange(-5, 70))) for i in range(200)]
+
+    def accepted(product, at):
+        listed = product in start
+        for _, command, target, issued in sorted(commands, key=lambda c: (c[3], c[0])):
+            if issued <= at and target == product and command in ("ban", "unban"):
+                listed = command == "ban"
+        return product is None or not listed
+
+    got = moderation.flag_banned_at_arrival(
+        spark.createDataFrame(records, "n int, product_id string, timestamp timestamp"), _ids(spark, start),
+        spark.createDataFrame(commands, "command_id bigint, command string, product_id string, issued_at timestamp")).collect()
+    assert sorted((r["n"], r["accepted"]) for r in got) == [(n, accepted(p, at)) for n, p, at in records]
