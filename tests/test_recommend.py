@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplane.operators import recommend
-from shoplane.schemas import TOPIC_RECORD
+from shoplane.schemas import INTERACTION, TOPIC_RECORD
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -132,3 +133,20 @@ def test_payload_and_enrich_keep_order(spark):
     rows = recommend.enrich(doubled, products).collect()
     assert len(rows) == 2 and rows[0] == rows[1]  # a record read twice gives its row twice
     assert [p["product_id"] for p in rows[0]["products"]] == ["1", "2"]
+
+
+def test_tuning_keeps_the_files_of_one_model_only(spark):
+    views = spark.createDataFrame([(u, p, 1.0) for u in range(40) for p in range(30) if (u * p) % 3], INTERACTION)
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files_left(settings):
+        recommend.release_files(spark)
+        time.sleep(2)  # files are deleted in the background
+        before = disk.getAllFiles().size()
+        model, _ = recommend.tune(views, grid={"rank": [2], "maxIter": [4], "regParam": settings})
+        time.sleep(2)
+        assert model.rank == 2
+        return disk.getAllFiles().size() - before
+
+    files_left([0.1])
+    assert files_left([0.1, 0.2, 0.3, 0.4, 0.5]) < 100
