@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
+from shoplane.operators import related
 from shoplane.operators.related import also_viewed
 
 
@@ -45,6 +47,25 @@ def test_matches_all_pairs(spark, most_paired):
     assert all(r["name"] == sold[r["related_id"]] for r in got)
 
 
+def test_pairs_are_counted_inside_tasks(spark, monkeypatch):
+    """A product's viewers may fill many batches, and over 64 users may be compared by marks."""
+    rng = random.Random(5)
+    views = {(user, product) for user in range(150) for product in rng.sample(range(30), 12 if user < 70 else 4)}
+    monkeypatch.setattr(related, "COUNTED_AT_ONCE", 20)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "7")
+    try:
+        best = also_viewed(spark.createDataFrame(sorted(views), "user_id int, product_id int"),
+                           spark.createDataFrame([(str(p), "name") for p in range(30)], "product_id string, name string"), 4, 10)
+        got = sorted((r["product_id"], r["rank"], r["related_id"], r["common"]) for r in best.collect())
+    finally:
+        spark.conf.set(batch, before)
+    assert got == _all_pairs(views, set(range(30)), 4)
+    plan = best._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert not re.search(r"hashpartitioning\(product_id#\d+, related_id#", plan[plan.index("MapInArrow"):])
+
+
 def test_no_views(spark):
     assert also_viewed(spark.createDataFrame([], "user_id int, product_id int"),
                        spark.createDataFrame([], "product_id string, name string")).count() == 0
