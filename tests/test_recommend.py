@@ -150,3 +150,16 @@ def test_tuning_keeps_the_files_of_one_model_only(spark):
 
     files_left([0.1])
     assert files_left([0.1, 0.2, 0.3, 0.4, 0.5]) < 100
+
+
+def test_implicit_fit_reads_the_views_once(spark, views):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lists = recommend.implicit_recommend(views.mapInArrow(counted, views.schema), rank=2, maxIter=1)
+    assert lists.select("user_id").distinct().count() == 39
+    assert read.value == views.count()
